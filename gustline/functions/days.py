@@ -25,3 +25,12 @@ def lead_days(valid_at: Column, issue_day: Column) -> Column:
 def squared_error(forecast: Column, actual: Column) -> Column:
     """``(forecast - actual)^2``; NULL when either side is NULL."""
     return F.pow(forecast - actual, F.lit(2.0))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """The UTC wall-clock time of an instant, as a zoneless timestamp.
+
+    Built by adding microseconds to the zoneless epoch, so formatting it
+    gives UTC text in any session time zone.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))

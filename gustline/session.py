@@ -37,6 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.files.maxPartitionBytes", str(1 << 20))
         .config("spark.sql.files.openCostInBytes", str(1 << 20))
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

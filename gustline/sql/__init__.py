@@ -1,0 +1,19 @@
+"""DuckDB SQL that states what some jobs return, for checking them.
+
+Each ``.sql`` file in this folder is named after the job it describes and
+reads the input tables as views named ``landing_messages``,
+``feed_records`` and ``locations``.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL, for every ``.sql`` file shipped here."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
