@@ -10,15 +10,15 @@ Plan shape, and why:
   a large share of all polls still sends at most one row per key and map
   task across the network; a window over raw hourly rows would have to
   move every row.
-* After that step every (location, valid hour) has at most one reading per
-  issue day, so all later steps share one hash partitioning on
-  ``(location_id, valid_at)``: the actual is attached with a window, and the
-  summary is a grouped aggregate on the same keys, which needs no further
-  exchange.
-* The location-wide last issue time is aggregated per location from the
-  per-hour summary (a few hundred rows per location at most) and joined
-  back; adaptive execution broadcasts it when it is small and falls back to
-  a sort-merge join otherwise.
+* After that step a location holds at most one reading per issue day and
+  valid hour, so its row count is bounded by the time span (days x 192
+  hours), not by how often it was polled. Every later step is therefore
+  hash-partitioned once by ``location_id``: the actual is attached with a
+  window over (location, valid hour), the summary is a grouped aggregate on
+  the same keys, and the location-wide last issue time is a window over the
+  location. All three are satisfied by that one partitioning, so the whole
+  chain after the daily pick costs a single exchange and never recomputes
+  its input.
 """
 
 from __future__ import annotations
@@ -90,8 +90,9 @@ def forecast_pairs(daily: DataFrame) -> DataFrame:
     One row per forecast; the ``_actual`` columns are NULL when the hour was
     never reported. Lead 0, lead <= -2 and unplaced readings are dropped.
     After ``daily_readings`` an hour has at most one actual, so attaching it
-    with a window over ``(location_id, valid_at)`` is a left join that costs
-    a single exchange.
+    with a window over ``(location_id, valid_at)`` is a left join. The rows
+    are hash-partitioned by location, which also serves every later
+    per-hour and per-location step.
     """
     lead = _lead(daily)
     roles = daily.where(
@@ -99,7 +100,7 @@ def forecast_pairs(daily: DataFrame) -> DataFrame:
         & F.col("issue_day").isNotNull()
         & F.col("valid_at").isNotNull()
         & ((lead == -1) | (lead >= 1))
-    ).withColumn("_lead", lead)
+    ).withColumn("_lead", lead).repartition("location_id")
     actual = F.max(
         F.when(F.col("_lead") == -1, F.struct(*[F.col(c).alias(c) for c in ROLE_COLUMNS]))
     ).over(Window.partitionBy(*HOUR_KEY))
@@ -149,7 +150,7 @@ def hour_summary(pairs: DataFrame) -> DataFrame:
 
 
 def location_last_issue(hours: DataFrame) -> DataFrame:
-    """The location-wide last issue time.
+    """The location-wide last issue time, one row per location.
 
     Among a location's rows with the greatest valid hour, the greatest issue
     time. Computed from per-hour rows, so the input per location is bounded
@@ -161,6 +162,16 @@ def location_last_issue(hours: DataFrame) -> DataFrame:
     return best.select("location_id", F.col("_last.hour_last_issued_at").alias("last_issued_at"))
 
 
+def _with_location_last_issue(df: DataFrame, issued: str) -> DataFrame:
+    """Add ``last_issued_at`` with a window over the location.
+
+    ``issued`` names the column holding each row's issue time. The rows
+    arrive hash-partitioned by location, so the window adds no exchange.
+    """
+    last = F.max(F.struct(F.col("valid_at"), F.col(issued))).over(Window.partitionBy("location_id"))
+    return df.withColumn("last_issued_at", last[issued])
+
+
 def forecast_summary(pairs: DataFrame, scope: str = "location") -> DataFrame:
     """Mean forecast and MSE of six measures per location and forecast hour.
 
@@ -171,7 +182,7 @@ def forecast_summary(pairs: DataFrame, scope: str = "location") -> DataFrame:
     if scope == "hour":
         out = hours.withColumnRenamed("hour_last_issued_at", "last_issued_at")
     elif scope == "location":
-        out = hours.join(location_last_issue(hours), "location_id", "left")
+        out = _with_location_last_issue(hours, "hour_last_issued_at")
     else:
         raise ValueError(f"scope must be 'location' or 'hour', not {scope!r}")
     return out.select(*SUMMARY_COLUMNS)
@@ -184,9 +195,7 @@ def forecast_detail(errors: DataFrame) -> DataFrame:
     """
     hour = Window.partitionBy(*HOUR_KEY)
     means = errors.withColumns({f"{m}_mean": F.avg(f"{m}_forecast").over(hour) for m in SCORED})
-    per_hour = errors.groupBy(*HOUR_KEY).agg(F.max("issued_at_forecast").alias("hour_last_issued_at"))
-    last = location_last_issue(per_hour)
-    return means.join(last, "location_id", "left").select(*SUMMARY_COLUMNS)
+    return _with_location_last_issue(means, "issued_at_forecast").select(*SUMMARY_COLUMNS)
 
 
 def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
