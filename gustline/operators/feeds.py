@@ -93,6 +93,31 @@ def quarantine_undecodable(records: DataFrame, locations: DataFrame) -> DataFram
     )
 
 
+def tag_location(decoded: DataFrame, location_id: str) -> DataFrame:
+    """Tag the records of one location's topic with that location.
+
+    For a deployment that reads each topic as its own stream: adds the
+    constant ``location_id``; ``merged_messages`` then shapes the result.
+    """
+    return decoded.withColumn("location_id", F.lit(location_id))
+
+
+def merge_locations(feeds_by_location: dict[str, DataFrame]) -> DataFrame:
+    """Union the records of several single-location topics, tagged.
+
+    Duplicates stay. For many locations, read all topics at once and use
+    ``accepted_records`` with the location registry instead: one scan and a
+    join against a small table rather than one plan branch per topic.
+    """
+    tagged = [tag_location(df, loc) for loc, df in sorted(feeds_by_location.items())]
+    if not tagged:
+        raise ValueError("no feeds to merge")
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def merged_messages(accepted: DataFrame) -> DataFrame:
     """Accepted records as merged messages tagged with their location.
 

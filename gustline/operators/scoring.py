@@ -84,15 +84,39 @@ def select_forecasts(daily: DataFrame, min_lead_days: int = 1) -> DataFrame:
     return daily.where(_lead(daily) >= min_lead_days)
 
 
+def label_role(readings: DataFrame, role: str) -> DataFrame:
+    """Suffix the issue columns and measures of daily readings with ``_<role>``.
+
+    Site columns, ``location_id`` and ``valid_at`` keep their names; they
+    are taken from the forecast side when pairs are built.
+    """
+    return readings.withColumnsRenamed({c: f"{c}_{role}" for c in ROLE_COLUMNS})
+
+
+def pair_with_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Left-join forecasts to the actual of the same location and valid hour.
+
+    The general form of the pairing for forecasts and actuals that come from
+    different tables: a shuffle join on ``(location_id, valid_at)``, one row
+    per forecast. ``actuals`` must hold at most one row per key, which is
+    what ``select_actuals`` over daily readings gives.
+    """
+    f = label_role(forecasts, "forecast")
+    a = label_role(actuals, "actual").select(*HOUR_KEY, *[f"{c}_actual" for c in ROLE_COLUMNS])
+    return f.join(a, list(HOUR_KEY), "left").select(*PAIR_COLUMNS)
+
+
 def forecast_pairs(daily: DataFrame) -> DataFrame:
     """Pair every forecast (lead >= 1 day) with the actual (lead -1) of its hour.
 
     One row per forecast; the ``_actual`` columns are NULL when the hour was
     never reported. Lead 0, lead <= -2 and unplaced readings are dropped.
-    After ``daily_readings`` an hour has at most one actual, so attaching it
-    with a window over ``(location_id, valid_at)`` is a left join. The rows
-    are hash-partitioned by location, which also serves every later
-    per-hour and per-location step.
+    This gives the same rows as ``pair_with_actuals(select_forecasts(daily),
+    select_actuals(daily))``, but since both sides come from one table and an
+    hour has at most one actual, the actual is attached with a window over
+    ``(location_id, valid_at)`` instead of a join, so the table is shuffled
+    once rather than twice. The rows are hash-partitioned by location, which
+    also serves every later per-hour and per-location step.
     """
     lead = _lead(daily)
     roles = daily.where(
@@ -105,12 +129,31 @@ def forecast_pairs(daily: DataFrame) -> DataFrame:
         F.when(F.col("_lead") == -1, F.struct(*[F.col(c).alias(c) for c in ROLE_COLUMNS]))
     ).over(Window.partitionBy(*HOUR_KEY))
     paired = roles.withColumn("_actual", actual).where(F.col("_lead") >= 1)
-    return paired.select(
+    return label_role(paired, "forecast").select(
         *SITE,
         *HOUR_KEY,
-        *[F.col(c).alias(f"{c}_forecast") for c in ROLE_COLUMNS],
+        *[f"{c}_forecast" for c in ROLE_COLUMNS],
         *[F.col(f"_actual.{c}").alias(f"{c}_actual") for c in ROLE_COLUMNS],
-    ).select(*PAIR_COLUMNS)
+    )
+
+
+def squared_errors(pairs: DataFrame, measures: Sequence[str] = SCORED) -> DataFrame:
+    """Add ``<m>_sq_error = (forecast - actual)^2``, NULL if either side is NULL."""
+    return pairs.withColumns(
+        {f"{m}_sq_error": squared_error(F.col(f"{m}_forecast"), F.col(f"{m}_actual")) for m in measures}
+    )
+
+
+def with_mse(errors: DataFrame, measures: Sequence[str] = SCORED) -> DataFrame:
+    """Put the mean of the non-NULL squared errors of each hour on every row."""
+    hour = Window.partitionBy(*HOUR_KEY)
+    return errors.withColumns({f"{m}_mse": F.avg(f"{m}_sq_error").over(hour) for m in measures})
+
+
+def with_mean_forecast(scored: DataFrame, measures: Sequence[str] = SCORED) -> DataFrame:
+    """Put the mean of the non-NULL forecasts of each hour on every row."""
+    hour = Window.partitionBy(*HOUR_KEY)
+    return scored.withColumns({f"{m}_mean": F.avg(f"{m}_forecast").over(hour) for m in measures})
 
 
 def forecast_errors(pairs: DataFrame, measures: Sequence[str] = SCORED) -> DataFrame:
@@ -120,11 +163,7 @@ def forecast_errors(pairs: DataFrame, measures: Sequence[str] = SCORED) -> DataF
     weight and skips NULL errors; it is NULL, never 0, when nothing was
     scored.
     """
-    hour = Window.partitionBy(*HOUR_KEY)
-    with_sq = pairs.withColumns(
-        {f"{m}_sq_error": squared_error(F.col(f"{m}_forecast"), F.col(f"{m}_actual")) for m in measures}
-    )
-    out = with_sq.withColumns({f"{m}_mse": F.avg(f"{m}_sq_error").over(hour) for m in measures})
+    out = with_mse(squared_errors(pairs, measures), measures)
     if tuple(measures) == SCORED:
         return out.select(*ERROR_COLUMNS)
     return out
@@ -162,14 +201,23 @@ def location_last_issue(hours: DataFrame) -> DataFrame:
     return best.select("location_id", F.col("_last.hour_last_issued_at").alias("last_issued_at"))
 
 
-def _with_location_last_issue(df: DataFrame, issued: str) -> DataFrame:
-    """Add ``last_issued_at`` with a window over the location.
+def with_last_issue(df: DataFrame, issued: str = "issued_at_forecast", scope: str = "location") -> DataFrame:
+    """Add ``last_issued_at``: the issue time of the last forecast.
 
-    ``issued`` names the column holding each row's issue time. The rows
-    arrive hash-partitioned by location, so the window adds no exchange.
+    ``scope="location"``: among the location's rows with the greatest valid
+    hour, the greatest issue time (one value per location). ``scope="hour"``:
+    the greatest issue time among the rows of the same valid hour. ``issued``
+    names the column holding each row's issue time. The windows are keyed by
+    location (and hour); after the daily pick a location has a bounded
+    number of rows, and rows partitioned by location need no exchange.
     """
-    last = F.max(F.struct(F.col("valid_at"), F.col(issued))).over(Window.partitionBy("location_id"))
-    return df.withColumn("last_issued_at", last[issued])
+    if scope == "location":
+        last = F.max(F.struct(F.col("valid_at"), F.col(issued))).over(Window.partitionBy("location_id"))[issued]
+    elif scope == "hour":
+        last = F.max(issued).over(Window.partitionBy(*HOUR_KEY))
+    else:
+        raise ValueError(f"scope must be 'location' or 'hour', not {scope!r}")
+    return df.withColumn("last_issued_at", last)
 
 
 def forecast_summary(pairs: DataFrame, scope: str = "location") -> DataFrame:
@@ -177,12 +225,14 @@ def forecast_summary(pairs: DataFrame, scope: str = "location") -> DataFrame:
 
     ``scope="location"`` gives every row the location's last issue time;
     ``scope="hour"`` gives the latest issue that forecast the row's own hour.
+    A grouped aggregate per hour, then (for the location scope) a window over
+    the location on the per-hour rows.
     """
     hours = hour_summary(pairs)
     if scope == "hour":
         out = hours.withColumnRenamed("hour_last_issued_at", "last_issued_at")
     elif scope == "location":
-        out = _with_location_last_issue(hours, "hour_last_issued_at")
+        out = with_last_issue(hours, "hour_last_issued_at")
     else:
         raise ValueError(f"scope must be 'location' or 'hour', not {scope!r}")
     return out.select(*SUMMARY_COLUMNS)
@@ -193,9 +243,7 @@ def forecast_detail(errors: DataFrame) -> DataFrame:
 
     Rows repeat within a (location, valid hour), once per issue day.
     """
-    hour = Window.partitionBy(*HOUR_KEY)
-    means = errors.withColumns({f"{m}_mean": F.avg(f"{m}_forecast").over(hour) for m in SCORED})
-    return _with_location_last_issue(means, "issued_at_forecast").select(*SUMMARY_COLUMNS)
+    return with_last_issue(with_mean_forecast(errors)).select(*SUMMARY_COLUMNS)
 
 
 def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -223,6 +271,12 @@ def deduplicate_detail(detail: DataFrame) -> DataFrame:
 
 __all__ = [
     "DAILY_COLUMNS",
+    "label_role",
+    "pair_with_actuals",
+    "squared_errors",
+    "with_last_issue",
+    "with_mean_forecast",
+    "with_mse",
     "daily_readings",
     "deduplicate",
     "deduplicate_detail",

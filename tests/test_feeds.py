@@ -119,3 +119,10 @@ def test_late_records_blocked_scan_matches_brute_force(spark):
                for r in feeds.late_feed_records(df, block_size=block).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_merge_locations_tags_and_keeps_duplicates(spark):
+    recs = _records(spark)
+    merged = feeds.merge_locations({"loc1": recs.where("topic = 't1'"), "loc2": recs.where("topic = 't2'")})
+    counts = {r.location_id: r["count"] for r in merged.groupBy("location_id").count().collect()}
+    assert counts == {"loc1": 9, "loc2": 2}

@@ -179,3 +179,22 @@ def test_daily_pick_edge_cases(spark):
     b1 = daily[("b", dt.date(2024, 1, 1), dt.datetime(2024, 1, 5, 1))]
     assert (b0.pressure_msl, b0.windspeed_10m) == (9.0, None)
     assert (b1.pressure_msl, b1.windspeed_10m) == (6.0, 8.0)
+
+
+def test_join_pairing_equals_window_pairing(spark):
+    raw = read_landing(spark, data_dir("odd"))
+    daily = scoring.daily_readings(unnest.hourly_readings(raw))
+    placed = daily.where(F.col("location_id").isNotNull())
+    by_join = scoring.pair_with_actuals(scoring.select_forecasts(placed), scoring.select_actuals(placed))
+    by_window = scoring.forecast_pairs(daily)
+    assert by_join.exceptAll(by_window).count() == 0
+    assert by_window.exceptAll(by_join).count() == 0
+
+
+def test_last_issue_scopes_on_detail_rows(spark):
+    rows = golden_rows()
+    pairs = scoring.forecast_pairs(scoring.daily_readings(unnest.hourly_readings(landing_df(spark, rows))))
+    hour = {(r.location_id, r.valid_at): r.last_issued_at
+            for r in scoring.with_last_issue(pairs, scope="hour").collect()}
+    want = {(r.location_id, r.valid_at): r.last_issued_at for r in _summary(spark, rows, "hour").collect()}
+    assert hour == want
