@@ -56,18 +56,27 @@ def poll_gaps(header: DataFrame) -> DataFrame:
     """Distinct polls per location and UTC day, with empty days filled in.
 
     A day without polls leaves the previous day without actuals. The day
-    grid spans each location's first to last poll day.
+    grid spans each location's first to last poll day. Counts per day are
+    gathered into one map per location (one entry per day, so bounded by the
+    time span, not by polls) and the grid is generated from it, so the input
+    is read once and no join is needed.
     """
     polls = header.where(F.col("location_id").isNotNull() & F.col("issued_ms").isNotNull()).select(
         "location_id", utc_day(F.col("issued_ms")).alias("poll_day"), "issued_ms"
     )
     per_day = polls.groupBy("location_id", "poll_day").agg(F.count_distinct("issued_ms").alias("polls"))
-    span = per_day.groupBy("location_id").agg(F.min("poll_day").alias("first"), F.max("poll_day").alias("last"))
-    grid = span.select(
-        "location_id", F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("poll_day")
+    per_location = per_day.groupBy("location_id").agg(
+        F.min("poll_day").alias("first"),
+        F.max("poll_day").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("poll_day", "polls"))).alias("counts"),
     )
-    return grid.join(per_day, ["location_id", "poll_day"], "left").select(
-        "location_id", "poll_day", F.coalesce("polls", F.lit(0)).cast("bigint").alias("polls")
+    grid = per_location.select(
+        "location_id", "counts", F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("poll_day")
+    )
+    return grid.select(
+        "location_id",
+        "poll_day",
+        F.coalesce(F.try_element_at("counts", F.col("poll_day")), F.lit(0)).cast("bigint").alias("polls"),
     )
 
 

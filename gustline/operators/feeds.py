@@ -268,24 +268,29 @@ def late_feed_records(records: DataFrame, block_size: int = 1_000_000) -> DataFr
     blocked prefix scan so that no task holds a whole topic partition:
     offsets are cut into blocks of ``block_size``; a window over the small
     table of block maxima gives the maximum of all earlier blocks, and a
-    window within each block gives the running maximum inside it.
+    window within each block gives the running maximum inside it. Both
+    branches start from the same de-duplicated records, whose shuffle Spark
+    computes once and reuses.
     """
-    distinct = records.groupBy("topic", "partition", "offset").agg(F.max("timestamp").alias("ts"))
-    blocked = distinct.withColumn("block", F.floor(F.col("offset") / F.lit(block_size)))
+    positioned = records.where(F.col("topic").isNotNull() & F.col("partition").isNotNull())
+    distinct = positioned.groupBy("topic", "partition", "offset").agg(F.max("timestamp").alias("ts"))
     part = ["topic", "partition"]
-    block_max = blocked.groupBy(*part, "block").agg(F.max("ts").alias("block_max"))
-    before_block = block_max.select(
-        *part,
-        "block",
-        F.max("block_max")
-        .over(Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_block"),
+    block = Window.partitionBy(*part, "block")
+    within = distinct.withColumn("block", F.floor(F.col("offset") / F.lit(block_size))).select(
+        "*",
+        F.max("ts").over(block.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)).alias("within"),
+        F.max("ts").over(block).alias("block_max"),
     )
-    within = blocked.withColumn(
-        "within",
-        F.max("ts").over(
-            Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-        ),
+    before_block = (
+        within.groupBy(*part, "block")
+        .agg(F.max("block_max").alias("block_max"))
+        .select(
+            *part,
+            "block",
+            F.max("block_max")
+            .over(Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("before_block"),
+        )
     )
     scanned = within.join(before_block, [*part, "block"], "left").withColumn(
         "earlier_max", F.greatest("within", "before_block")
