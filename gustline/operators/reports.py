@@ -150,3 +150,55 @@ def forecast_revisions(forecasts: DataFrame, measure: str = "windspeed_10m") ->
         prev_day.alias("previous_issue_day"),
         (F.col(measure) - prev_value).alias("change"),
     )
+
+
+def forecast_bias(pairs: DataFrame, measures: Sequence[str] = SCORED) -> DataFrame:
+    """Signed and absolute forecast error per location, measure and lead day.
+
+    ``bias`` is the mean of (forecast - actual): positive when a measure is
+    forecast too high. Together with the MSE it separates a systematic
+    offset from noise. Only pairs with both values count.
+    """
+    lead = lead_days(F.col("valid_at"), F.col("issue_day_forecast")).alias("lead_days")
+    diff = {m: F.col(f"{m}_forecast") - F.col(f"{m}_actual") for m in measures}
+    wide = pairs.groupBy("location_id", lead).agg(
+        *[F.count(diff[m]).alias(f"{m}__pairs") for m in measures],
+        *[F.avg(diff[m]).alias(f"{m}__bias") for m in measures],
+        *[F.avg(F.abs(diff[m])).alias(f"{m}__mae") for m in measures],
+    )
+    return wide.select(
+        "location_id",
+        "lead_days",
+        stack_columns(measures, [(f"{m}__pairs", f"{m}__bias", f"{m}__mae") for m in measures],
+                      ("measure", "pairs", "bias", "mean_abs_error")),
+    ).select("location_id", "measure", "lead_days", "pairs", "bias", "mean_abs_error")
+
+
+DIRECTIONS = ("winddirection_10m", "winddirection_80m")
+
+
+def direction_error(pairs: DataFrame, measures: Sequence[str] = DIRECTIONS) -> DataFrame:
+    """Angular error of wind-direction forecasts per location, measure and lead day.
+
+    The error is the signed smallest angle from the actual to the forecast
+    direction, in degrees within [-180, 180), so 359 against 1 is an error
+    of -2, not 358. Reports the number of pairs, the mean signed error, the
+    mean absolute error and the root mean squared error.
+    """
+    lead = lead_days(F.col("valid_at"), F.col("issue_day_forecast")).alias("lead_days")
+    angle = {
+        m: F.pmod(F.col(f"{m}_forecast") - F.col(f"{m}_actual") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+        for m in measures
+    }
+    wide = pairs.groupBy("location_id", lead).agg(
+        *[F.count(angle[m]).alias(f"{m}__pairs") for m in measures],
+        *[F.avg(angle[m]).alias(f"{m}__bias") for m in measures],
+        *[F.avg(F.abs(angle[m])).alias(f"{m}__mae") for m in measures],
+        *[F.sqrt(F.avg(angle[m] * angle[m])).alias(f"{m}__rmse") for m in measures],
+    )
+    return wide.select(
+        "location_id",
+        "lead_days",
+        stack_columns(measures, [(f"{m}__pairs", f"{m}__bias", f"{m}__mae", f"{m}__rmse") for m in measures],
+                      ("measure", "pairs", "mean_error_deg", "mean_abs_error_deg", "rmse_deg")),
+    ).select("location_id", "measure", "lead_days", "pairs", "mean_error_deg", "mean_abs_error_deg", "rmse_deg")

@@ -251,6 +251,29 @@ MSE_BY_LEAD_DAY = _with(*_PAIRING, ERRORS_CTE) + "\nUNION ALL\n".join(
     for m in SCORED
 )
 
+_LEAD_FORECAST = "CAST(date_diff('day', issue_day_forecast, CAST(valid_at AS DATE)) AS INTEGER)"
+
+FORECAST_BIAS = _with(*_PAIRING) + "\nUNION ALL\n".join(
+    f"SELECT location_id, '{m}' AS measure, {_LEAD_FORECAST} AS lead_days, "
+    f"count({m}_forecast - {m}_actual) AS pairs, avg({m}_forecast - {m}_actual) AS bias, "
+    f"avg(abs({m}_forecast - {m}_actual)) AS mean_abs_error FROM pairs GROUP BY ALL"
+    for m in SCORED
+)
+
+
+def _angle(m: str) -> str:
+    # Signed smallest angle from actual to forecast, in [-180, 180).
+    d = f"({m}_forecast - {m}_actual + 180.0)"
+    return f"(({d} - 360.0 * floor({d} / 360.0)) - 180.0)"
+
+
+DIRECTION_ERROR = _with(*_PAIRING) + "\nUNION ALL\n".join(
+    f"SELECT location_id, '{m}' AS measure, {_LEAD_FORECAST} AS lead_days, count({_angle(m)}) AS pairs, "
+    f"avg({_angle(m)}) AS mean_error_deg, avg(abs({_angle(m)})) AS mean_abs_error_deg, "
+    f"sqrt(avg({_angle(m)} * {_angle(m)})) AS rmse_deg FROM pairs GROUP BY ALL"
+    for m in ("winddirection_10m", "winddirection_80m")
+)
+
 READINGS_BY_LEAD_DAY = _with(*_SCORING) + """SELECT location_id,
   CAST(date_diff('day', issue_day, CAST(valid_at AS DATE)) AS INTEGER) AS lead_days,
   CASE WHEN date_diff('day', issue_day, CAST(valid_at AS DATE)) = -1 THEN 'actual'
@@ -397,6 +420,8 @@ ORACLES: dict[str, str] = {
     "unscored_hours": UNSCORED_HOURS,
     "mse_by_lead_day": MSE_BY_LEAD_DAY,
     "readings_by_lead_day": READINGS_BY_LEAD_DAY,
+    "forecast_bias": FORECAST_BIAS,
+    "direction_error": DIRECTION_ERROR,
     "readings_long": READINGS_LONG,
     "forecast_revisions": FORECAST_REVISIONS,
     "site_changes": SITE_CHANGES,

@@ -109,6 +109,14 @@ def readings_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.readings_long(daily_readings(spark, tables_dir))
 
 
+def forecast_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.forecast_bias(forecast_pairs(spark, tables_dir))
+
+
+def direction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.direction_error(forecast_pairs(spark, tables_dir))
+
+
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.forecast_revisions(select_forecasts(spark, tables_dir))
 

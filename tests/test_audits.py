@@ -157,3 +157,20 @@ def test_poll_emits_one_record_per_location(spark):
     assert all(json.loads(r.value)["latitude"] == 28.0 and r.timestampType == 0 for r in out)
     offline = polling.poll_forecasts(locs, polling.http_fetch(None)).select(F.col("value").cast("string")).collect()
     assert all(json.loads(r[0])["error"] is True for r in offline)
+
+
+def test_direction_error_uses_the_smallest_angle(spark):
+    import datetime as dt
+
+    rows = [("a", dt.datetime(2024, 1, 3), dt.date(2024, 1, 1), f, a)
+            for f, a in ((359.0, 1.0), (1.0, 359.0), (90.0, 270.0), (None, 5.0), (10.0, 10.0))]
+    pairs = spark.createDataFrame(
+        rows, "location_id string, valid_at timestamp_ntz, issue_day_forecast date, "
+              "winddirection_10m_forecast double, winddirection_10m_actual double",
+    )
+    got = reports.direction_error(pairs, ("winddirection_10m",)).collect()[0]
+    angles = [-2.0, 2.0, -180.0, 0.0]
+    assert got.lead_days == 2 and got.pairs == 4
+    assert math.isclose(got.mean_error_deg, sum(angles) / 4)
+    assert math.isclose(got.mean_abs_error_deg, sum(abs(x) for x in angles) / 4)
+    assert math.isclose(got.rmse_deg, math.sqrt(sum(x * x for x in angles) / 4))
