@@ -125,9 +125,10 @@ class ForecastStore:
 
     def create(self, raw: DataFrame) -> None:
         """Build the store from scratch over ``raw`` landing rows."""
-        daily = self._staged(self._scorable(scoring.daily_readings(unnest.hourly_readings(raw))), "daily")
+        daily = self._scorable(scoring.daily_readings(unnest.hourly_readings(raw)))
         self._write(daily, self.daily_path, overwrite_partitions=False)
-        self._write(self._hours(daily), self.hours_path, overwrite_partitions=False)
+        stored = self.spark.read.parquet(self.daily_path)
+        self._write(self._hours(stored), self.hours_path, overwrite_partitions=False)
 
     def refresh(self, new_raw: DataFrame) -> None:
         """Fold newly landed rows into the store, rewriting only touched days."""
@@ -138,10 +139,10 @@ class ForecastStore:
         merged = scoring.daily_readings(
             stored.select(*DAILY_COLUMNS[:-1]).unionByName(fresh.select(*DAILY_COLUMNS[:-1]))
         )
+        # Staged first: the merge reads the daily table it is about to replace.
         merged = self._staged(self._scorable(merged), "merged")
         self._write(merged, self.daily_path, overwrite_partitions=True)
-        hours = self._staged(self._hours(merged), "hours")
-        self._write(hours, self.hours_path, overwrite_partitions=True)
+        self._write(self._hours(merged), self.hours_path, overwrite_partitions=True)
 
     def summary(self) -> DataFrame:
         """The stored summary, with the location-wide last issue joined on read."""
