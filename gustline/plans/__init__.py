@@ -1,0 +1 @@
+"""Jobs over a folder of tables, table builds and the incremental store."""

@@ -53,8 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``); every executor must be able to reach
     it, so a machine-local temporary folder is never used in its place.
     """
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+        configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    except Exception:  # sessions without a local SparkContext only expose the setting
+        configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -1,0 +1 @@
+"""Inputs and outputs: table readers, history and live sinks, the poller."""

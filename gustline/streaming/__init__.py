@@ -1,0 +1 @@
+"""Structured Streaming jobs over the topic records and landing files."""
