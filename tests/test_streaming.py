@@ -127,3 +127,15 @@ def test_feed_hourly_stream_equals_batch(spark, scratch):
     d = data_dir("sf0.01")
     want = feeds.feed_hourly_readings(feeds.accepted_records(read_feed_records(spark, d), read_locations(spark, d)))
     assert _same(got, want)
+
+
+def test_live_batch_replay_replaces_rows(spark, scratch):
+    from gustline.sources.sinks import live_rows, write_live_batch
+
+    d = data_dir("sf0.001")
+    rows = live_rows(feeds.accepted_records(read_feed_records(spark, d), read_locations(spark, d)))
+    path = os.path.join(scratch, "live")
+    write_live_batch(rows, path, 0)
+    write_live_batch(rows, path, 0)  # the same micro-batch run again after a failure
+    write_live_batch(rows.limit(1), path, 1)
+    assert read_live(spark, path).count() == rows.count() + 1
