@@ -45,3 +45,13 @@ def test_scan_reads_only_needed_columns(spark):
     schemas = re.findall(r"ReadSchema: (struct<[^ ]*>)", plan)
     assert all("key" not in s.split("<", 1)[1].split(",")[0] for s in schemas)
     assert not any("timestampType" in s for s in schemas)
+
+
+def test_command_line_lists_every_job():
+    from gustline.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert {"forecast_summary", "build_forecast_tables", "ingest_feeds", "live_status_stream", "poll_forecasts"} <= set(jobs)
+    assert not any(name.endswith("_stream") and name not in {
+        "hourly_readings_stream", "live_status_stream", "request_timeline_stream", "dedupe_redeliveries_stream"
+    } for name in jobs)
