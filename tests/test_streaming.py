@@ -139,3 +139,21 @@ def test_live_batch_replay_replaces_rows(spark, scratch):
     write_live_batch(rows, path, 0)  # the same micro-batch run again after a failure
     write_live_batch(rows.limit(1), path, 1)
     assert read_live(spark, path).count() == rows.count() + 1
+
+
+def test_fan_out_sinks_catch_up_independently(spark, scratch):
+    live_in, later = _staged_input(scratch, "feed_records")
+    root = os.path.join(scratch, "out")
+    layout = fan_out.IngestLayout(root)
+    accepted = fan_out.classified_stream(spark, live_in).where(F.col("reason").isNull())
+    # Only the history sink runs on the first file.
+    fan_out.run_to_completion(fan_out.start_history_sink(accepted, layout.table("history"), layout.checkpoint("history")))
+    _add(live_in, later)
+    fan_out.run_to_completion(*fan_out.stream_fan_out(spark, live_in, root))
+    d = data_dir("sf0.01")
+    accepted_batch = feeds.accepted_records(read_feed_records(spark, d), read_locations(spark, d))
+    n = accepted_batch.count()
+    distinct = accepted_batch.select("topic", "partition", "offset").distinct().count()
+    counts = {r.sink: (r.records, r.distinct_records)
+              for r in fan_out.sink_counts(spark, layout.table("history"), layout.table("live")).collect()}
+    assert counts == {"history": (n, distinct), "live": (n, distinct)}
