@@ -8,8 +8,9 @@ state, and a restart resumes from it.
 * Unnesting (landing or topic records) is stateless: each row's output
   depends on that row alone, so only the read position is kept.
 * Deduplication keeps the set of seen record positions in the state store.
-  No watermark is set, because late records must never be dropped; the
-  state store (RocksDB on a cluster) spreads the keys over partitions.
+  By default no watermark is set, because late copies must never pass; the
+  state store (RocksDB on a cluster) spreads the keys over partitions. A
+  ``retention`` bounds that state where lateness is bounded too.
 * Live status and the request timeline are streaming aggregations whose
   full result is rewritten each micro-batch (complete mode); their size is
   bounded by locations, and locations times hours.
@@ -86,10 +87,26 @@ def feed_hourly_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, root, "feed_hourly_readings")
 
 
+def _distinct_records(records: DataFrame, retention: str | None) -> DataFrame:
+    """Drop repeated deliveries of a record position.
+
+    Without ``retention`` every position seen is kept in the state store, so
+    no copy is ever let through however late it arrives. With a retention
+    such as ``"7 days"`` (the broker's own retention is a natural choice)
+    positions are forgotten once the record-time watermark has moved that
+    far past them, which bounds the state; a copy arriving later than that
+    would pass again.
+    """
+    key = ["topic", "partition", "offset"]
+    if retention is None:
+        return records.dropDuplicates(key)
+    return records.withWatermark("timestamp", retention).dropDuplicatesWithinWatermark(key)
+
+
 def dedupe_redeliveries_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
-                               max_files: int | None = None) -> StreamingQuery:
+                               max_files: int | None = None, retention: str | None = None) -> StreamingQuery:
     """Drop repeated deliveries of a record, whatever its value."""
-    records = record_stream(spark, tables_dir, max_files).dropDuplicates(["topic", "partition", "offset"])
+    records = _distinct_records(record_stream(spark, tables_dir, max_files), retention)
     rows = records.select(
         F.col("topic").alias("record_topic"),
         F.col("partition").alias("record_partition"),
@@ -146,7 +163,7 @@ def live_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_timeline_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
-                            max_files: int | None = None) -> list[StreamingQuery]:
+                            max_files: int | None = None, retention: str | None = None) -> list[StreamingQuery]:
     """Accepted records per location and hour, kept current.
 
     Two queries share the input: one counts every delivery per hour; the
@@ -158,8 +175,8 @@ def request_timeline_stream(spark: SparkSession, tables_dir: str, root: str, onc
         return df.groupBy("location_id", F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias(name))
 
     accepted = classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull())
-    distinct = classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull()).dropDuplicates(
-        ["topic", "partition", "offset"]
+    distinct = _distinct_records(
+        classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull()), retention
     )
     return [
         _complete(hourly(accepted, "records"), root, "records_per_hour", once),

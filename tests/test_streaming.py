@@ -157,3 +157,11 @@ def test_fan_out_sinks_catch_up_independently(spark, scratch):
     counts = {r.sink: (r.records, r.distinct_records)
               for r in fan_out.sink_counts(spark, layout.table("history"), layout.table("live")).collect()}
     assert counts == {"history": (n, distinct), "live": (n, distinct)}
+
+
+def test_dedupe_with_retention_keeps_one_copy(spark, scratch):
+    root = os.path.join(scratch, "out")
+    fan_out.run_to_completion(jobs.dedupe_redeliveries_stream(spark, data_dir("sf0.01"), root, retention="3650 days"))
+    got = spark.read.parquet(os.path.join(root, "tables", "distinct_records"))
+    recs = read_feed_records(spark, data_dir("sf0.01"))
+    assert got.count() == recs.select("topic", "partition", "offset").distinct().count()
