@@ -109,7 +109,9 @@ class ForecastStore:
         return scoring.hour_summary(pairs).withColumn("valid_day", F.to_date("valid_at"))
 
     def _write(self, df: DataFrame, path: str, overwrite_partitions: bool) -> None:
-        writer = df.write.partitionBy("valid_day")
+        # Rebalancing on the partition column lets adaptive execution pack
+        # small days into few files and split large days over several tasks.
+        writer = df.hint("rebalance", "valid_day").write.partitionBy("valid_day")
         if overwrite_partitions:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
