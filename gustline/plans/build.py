@@ -96,6 +96,12 @@ class ForecastStore:
         self.daily_path = os.path.join(path, "daily")
         self.hours_path = os.path.join(path, "hours")
         self._round = 0
+        # Schemas of the stored tables, from the plan over an empty input,
+        # so an empty store (or an empty refresh) still reads back.
+        template = self._scorable(scoring.daily_readings(unnest.hourly_readings(
+            spark.createDataFrame([], LANDING_SCHEMA))))
+        self._daily_schema = template.schema
+        self._hours_schema = self._hours(template).schema
 
     @staticmethod
     def _scorable(daily: DataFrame) -> DataFrame:
@@ -123,13 +129,13 @@ class ForecastStore:
         self._round += 1
         path = os.path.join(self.path, "_staging", f"{name}-{self._round}")
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def create(self, raw: DataFrame) -> None:
         """Build the store from scratch over ``raw`` landing rows."""
         daily = self._scorable(scoring.daily_readings(unnest.hourly_readings(raw)))
         self._write(daily, self.daily_path, overwrite_partitions=False)
-        stored = self.spark.read.parquet(self.daily_path)
+        stored = self.spark.read.schema(self._daily_schema).parquet(self.daily_path)
         self._write(self._hours(stored), self.hours_path, overwrite_partitions=False)
 
     def refresh(self, new_raw: DataFrame) -> None:
@@ -137,7 +143,7 @@ class ForecastStore:
         fresh = self._scorable(scoring.daily_readings(unnest.hourly_readings(new_raw)))
         fresh = self._staged(fresh, "fresh")
         days = fresh.select("valid_day").distinct()
-        stored = self.spark.read.parquet(self.daily_path).join(days, "valid_day", "left_semi")
+        stored = self.spark.read.schema(self._daily_schema).parquet(self.daily_path).join(days, "valid_day", "left_semi")
         merged = scoring.daily_readings(
             stored.select(*DAILY_COLUMNS[:-1]).unionByName(fresh.select(*DAILY_COLUMNS[:-1]))
         )
@@ -148,7 +154,7 @@ class ForecastStore:
 
     def summary(self) -> DataFrame:
         """The stored summary, with the location-wide last issue joined on read."""
-        hours = self.spark.read.parquet(self.hours_path)
+        hours = self.spark.read.schema(self._hours_schema).parquet(self.hours_path)
         last = scoring.location_last_issue(hours)
         return hours.join(last, "location_id", "left").select(*SUMMARY_COLUMNS)
 

@@ -53,38 +53,49 @@ def _complete(df: DataFrame, root: str, name: str, once: bool) -> StreamingQuery
     return writer.start()
 
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(_layout(root, name)[0])
+def _read(spark: SparkSession, root: str, name: str, like: DataFrame | None = None) -> DataFrame:
+    """Read a job's output table; ``like`` gives its schema, so an empty output reads back."""
+    reader = spark.read if like is None else spark.read.schema(like.schema)
+    return reader.parquet(_layout(root, name)[0])
 
 
 # --- landing history -----------------------------------------------------------
 
+def hourly_readings_rows(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Hourly staging rows of landing files read as a stream."""
+    return unnest.hourly_readings(stream_table(spark, tables_dir, LANDING, max_files))
+
+
 def hourly_readings_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
                            max_files: int | None = None) -> StreamingQuery:
     """Keep the hourly staging table current as landing files arrive."""
-    rows = unnest.hourly_readings(stream_table(spark, tables_dir, LANDING, max_files))
-    return _append(rows, root, "hourly_readings", once)
+    return _append(hourly_readings_rows(spark, tables_dir, max_files), root, "hourly_readings", once)
 
 
 def hourly_readings_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "hourly_readings_stream")
     run_to_completion(hourly_readings_stream(spark, tables_dir, root))
-    return _read(spark, root, "hourly_readings")
+    return _read(spark, root, "hourly_readings", hourly_readings_rows(spark, tables_dir))
 
 
 # --- topic records -------------------------------------------------------------
 
+def feed_hourly_rows(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Hourly rows of accepted topic records read as a stream."""
+    accepted = classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull())
+    return feeds.feed_hourly_readings(accepted)
+
+
 def feed_hourly_readings_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
                                 max_files: int | None = None) -> StreamingQuery:
     """Unnest accepted topic records into hourly rows without landing them first."""
-    accepted = classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull())
-    return _append(feeds.feed_hourly_readings(accepted), root, "feed_hourly_readings", once)
+    return _append(feed_hourly_rows(spark, tables_dir, max_files), root, "feed_hourly_readings", once)
 
 
 def feed_hourly_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "feed_hourly_readings")
     run_to_completion(feed_hourly_readings_stream(spark, tables_dir, root))
-    return _read(spark, root, "feed_hourly_readings")
+    return _read(spark, root, "feed_hourly_readings", feed_hourly_rows(spark, tables_dir))
 
 
 def _distinct_records(records: DataFrame, retention: str | None) -> DataFrame:
@@ -103,24 +114,29 @@ def _distinct_records(records: DataFrame, retention: str | None) -> DataFrame:
     return records.withWatermark("timestamp", retention).dropDuplicatesWithinWatermark(key)
 
 
-def dedupe_redeliveries_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
-                               max_files: int | None = None, retention: str | None = None) -> StreamingQuery:
-    """Drop repeated deliveries of a record, whatever its value."""
+def distinct_record_rows(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+                         retention: str | None = None) -> DataFrame:
+    """One row per record position, read as a stream, with the value's size."""
     records = _distinct_records(record_stream(spark, tables_dir, max_files), retention)
-    rows = records.select(
+    return records.select(
         F.col("topic").alias("record_topic"),
         F.col("partition").alias("record_partition"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("record_time"),
         F.octet_length("value").alias("value_bytes"),
     )
-    return _append(rows, root, "distinct_records", once)
+
+
+def dedupe_redeliveries_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
+                               max_files: int | None = None, retention: str | None = None) -> StreamingQuery:
+    """Drop repeated deliveries of a record, whatever its value."""
+    return _append(distinct_record_rows(spark, tables_dir, max_files, retention), root, "distinct_records", once)
 
 
 def dedupe_redeliveries_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "dedupe_redeliveries_stream")
     run_to_completion(dedupe_redeliveries_stream(spark, tables_dir, root))
-    return _read(spark, root, "distinct_records")
+    return _read(spark, root, "distinct_records", distinct_record_rows(spark, tables_dir))
 
 
 def live_status_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,

@@ -53,8 +53,10 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch):
 def test_incremental_refresh_at_several_cutoffs(spark, scratch):
     raw = read_landing(spark, data_dir("odd"))
     full = from_tables.forecast_summary(spark, data_dir("odd"))
-    for i, day in enumerate((5, 27)):
-        cutoff = dt.datetime(2024, 9, day, 12, tzinfo=dt.timezone.utc)
+    cutoffs = [dt.datetime(2024, 9, day, 12, tzinfo=dt.timezone.utc) for day in (5, 27)]
+    # Before all polls (empty initial store) and after all polls (empty refresh).
+    cutoffs += [dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)]
+    for i, cutoff in enumerate(cutoffs):
         out = os.path.join(scratch, str(i))
         assert _same(build.incremental_forecast_refresh(raw, out, cutoff), full)
 
