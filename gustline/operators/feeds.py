@@ -83,9 +83,9 @@ def accepted_records(records: DataFrame, locations: DataFrame) -> DataFrame:
     return classify_records(records, locations).where(F.col("reason").isNull()).drop("reason")
 
 
-def quarantine_undecodable(records: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every record that cannot become a message, with a readable reason."""
-    rejected = classify_records(records, locations).where(F.col("reason").isNotNull())
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Rejected records of ``classify_records`` in the quarantine's shape."""
+    rejected = classified.where(F.col("reason").isNotNull())
     return rejected.select(
         *_record_columns(),
         "reason",
@@ -93,6 +93,11 @@ def quarantine_undecodable(records: DataFrame, locations: DataFrame) -> DataFram
     )
 
 
+def quarantine_undecodable(records: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every record that cannot become a message, with a readable reason."""
+    return quarantine_rows(classify_records(records, locations))
+
+
 def tag_location(decoded: DataFrame, location_id: str) -> DataFrame:
     """Tag the records of one location's topic with that location.
 

@@ -271,12 +271,6 @@ def deduplicate_detail(detail: DataFrame) -> DataFrame:
 
 __all__ = [
     "DAILY_COLUMNS",
-    "label_role",
-    "pair_with_actuals",
-    "squared_errors",
-    "with_last_issue",
-    "with_mean_forecast",
-    "with_mse",
     "daily_readings",
     "deduplicate",
     "deduplicate_detail",
@@ -285,8 +279,14 @@ __all__ = [
     "forecast_pairs",
     "forecast_summary",
     "hour_summary",
+    "label_role",
     "location_last_issue",
+    "pair_with_actuals",
     "select_actuals",
     "select_forecasts",
+    "squared_errors",
     "with_issue_day",
+    "with_last_issue",
+    "with_mean_forecast",
+    "with_mse",
 ]

@@ -62,15 +62,8 @@ def start_live_sink(accepted: DataFrame, path: str, checkpoint: str, once: bool
 
 
 def start_quarantine_sink(classified: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        F.col("topic").alias("record_topic"),
-        F.col("partition").alias("record_partition"),
-        F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("record_time"),
-        "reason",
-        F.when(F.col("value").isNotNull(), F.make_valid_utf8(F.col("value").cast("string"))).alias("value_text"),
-    )
-    return _append(rejected, path, checkpoint, once)
+    """Append every rejected record, with its reason, to the quarantine table."""
+    return _append(feeds.quarantine_rows(classified), path, checkpoint, once)
 
 
 def start_merged_sink(accepted: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
