@@ -92,9 +92,16 @@ def write_live_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+LIVE_SCHEMA = (
+    "latitude double, longitude double, elevation double, timezone_abbreviation string, location_id string, "
+    "hourly_units string, hourly string, _topic string, _timestamp timestamp, _offset bigint, _partition bigint, "
+    "batch_id bigint"
+)
+
+
 def read_live(spark: SparkSession, path: str) -> DataFrame:
     """The live table, without its batch folders."""
-    return spark.read.parquet(path).select(*LIVE_COLUMNS)
+    return spark.read.schema(LIVE_SCHEMA).parquet(path).select(*LIVE_COLUMNS)
 
 
 def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -113,15 +113,17 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_merged(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """The merged messages written by ``ingest_feeds`` (schema from the stream's plan)."""
+    like = feeds.merged_messages(_accepted(classified_stream(spark, tables_dir)))
+    return spark.read.schema(like.schema).parquet(path)
 
 
 def ingest_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest once over the available records; return the merged messages."""
     root = run_dir(spark, "ingest_feeds")
     run_to_completion(*ingest_feeds(spark, tables_dir, root))
-    return read_merged(spark, IngestLayout(root).table("merged"))
+    return read_merged(spark, tables_dir, IngestLayout(root).table("merged"))
 
 
 def land_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_ingest_survives_restart(spark, scratch):
     d = data_dir("sf0.01")
     recs, locs = read_feed_records(spark, d), read_locations(spark, d)
     accepted = feeds.accepted_records(recs, locs)
-    merged = fan_out.read_merged(spark, layout.table("merged"))
+    merged = fan_out.read_merged(spark, live_in, layout.table("merged"))
     assert _same(merged.drop("hourly", "hourly_units"), feeds.merged_messages(accepted).drop("hourly", "hourly_units"))
     assert fan_out.read_history(spark, layout.table("history")).count() == accepted.count()
     live = read_live(spark, layout.table("live"))
