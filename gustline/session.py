@@ -23,6 +23,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters, applied by the deployment (spark-submit --conf
+# or the session builder); the library never sets them itself.
+#
+# * Landing messages are about 10 kB of JSON each and parsing is CPU-bound,
+#   so 256 MB splits keep a task at seconds, not minutes, and the 192-fold
+#   explode stays inside the task's memory before partial aggregation.
+# * Shuffles start with many partitions and let adaptive execution coalesce
+#   them to about 256 MB each, and split skewed ones.
+# * Streaming state (seen record positions, live status, hourly counts) goes
+#   to RocksDB, off the JVM heap, with changelog checkpointing so each batch
+#   uploads only what changed.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "gustline") -> SparkSession:
     """A local session tuned for the engine's jobs.
 
