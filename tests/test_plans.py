@@ -55,3 +55,12 @@ def test_command_line_lists_every_job():
     assert not any(name.endswith("_stream") and name not in {
         "hourly_readings_stream", "live_status_stream", "request_timeline_stream", "dedupe_redeliveries_stream"
     } for name in jobs)
+
+
+@pytest.mark.parametrize("job", ["windspeed_summary", "wind_profile", "location_accuracy", "unscored_hours",
+                                 "mse_by_lead_day", "windspeed_percentiles", "forecast_bias", "direction_error",
+                                 "hourly_error_report"])
+def test_reports_reuse_the_location_partitioning(spark, job):
+    plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
