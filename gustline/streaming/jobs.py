@@ -11,9 +11,11 @@ state, and a restart resumes from it.
   By default no watermark is set, because late copies must never pass; the
   state store (RocksDB on a cluster) spreads the keys over partitions. A
   ``retention`` bounds that state where lateness is bounded too.
-* Live status and the request timeline are streaming aggregations whose
-  full result is rewritten each micro-batch (complete mode); their size is
-  bounded by locations, and locations times hours.
+* Live status is a streaming aggregation whose result, one row per
+  location, is rewritten each micro-batch (complete mode).
+* The request timeline grows with locations times hours, so it runs in
+  update mode: each micro-batch folds only the changed hours into a table
+  partitioned by day, rewriting just the days it touched.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.operators import feeds, unnest
 from gustline.session import run_dir
 from gustline.sources.tables import LANDING, stream_table
+from gustline.functions.days import utc_day
 from gustline.streaming.fan_out import classified_stream, record_stream, run_to_completion
+from gustline.streaming.upsert import upsert_partitions
 
 
 def _layout(root: str, name: str) -> tuple[str, str]:
@@ -178,33 +182,62 @@ def live_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_live_status(spark, root)
 
 
+def _upsert(df: DataFrame, root: str, name: str, keys: list[str], partition_by: str, once: bool) -> StreamingQuery:
+    """Fold each micro-batch of changed aggregate rows into a day-partitioned table."""
+    path, checkpoint = _layout(root, name)
+    writer = (
+        df.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: upsert_partitions(batch, path, keys, partition_by, batch_id))
+    )
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def request_timeline_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
                             max_files: int | None = None, retention: str | None = None) -> list[StreamingQuery]:
     """Accepted records per location and hour, kept current.
 
     Two queries share the input: one counts every delivery per hour; the
     other first drops repeated record positions (state kept across
-    restarts) and counts what remains. No watermark is set, so a late
-    record is still counted in its own hour.
+    restarts) and counts what remains. No watermark is set on the counts,
+    so a late record is still counted in its own hour. Each micro-batch
+    emits only the hours whose counts changed, and only the days holding
+    those hours are rewritten in the stored tables.
     """
     def hourly(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("location_id", F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias(name))
+        counts = df.groupBy("location_id", F.window("timestamp", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias(name)
+        )
+        start = F.col("w.start")
+        return counts.select(
+            "location_id",
+            start.alias("bucket_start"),
+            name,
+            utc_day(F.unix_millis(start)).alias("bucket_day"),
+        )
 
     accepted = classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull())
     distinct = _distinct_records(
         classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull()), retention
     )
+    keys = ["location_id", "bucket_start"]
     return [
-        _complete(hourly(accepted, "records"), root, "records_per_hour", once),
-        _complete(hourly(distinct, "distinct_records"), root, "distinct_records_per_hour", once),
+        _upsert(hourly(accepted, "records"), root, "records_per_hour", keys, "bucket_day", once),
+        _upsert(hourly(distinct, "distinct_records"), root, "distinct_records_per_hour", keys, "bucket_day", once),
     ]
 
 
+_TIMELINE_SCHEMA = "location_id string, bucket_start timestamp, {name} bigint, bucket_day date"
+
+
 def read_request_timeline(spark: SparkSession, root: str) -> DataFrame:
-    records = _read(spark, root, "records_per_hour")
-    distinct = _read(spark, root, "distinct_records_per_hour")
-    return records.join(distinct, ["location_id", "w"], "left").select(
-        "location_id", F.col("w.start").alias("bucket_start"), "records", "distinct_records"
+    records = spark.read.schema(_TIMELINE_SCHEMA.format(name="records")).parquet(
+        _layout(root, "records_per_hour")[0])
+    distinct = spark.read.schema(_TIMELINE_SCHEMA.format(name="distinct_records")).parquet(
+        _layout(root, "distinct_records_per_hour")[0])
+    return records.join(distinct.drop("bucket_day"), ["location_id", "bucket_start"], "left").select(
+        "location_id", "bucket_start", "records", "distinct_records"
     )
 
 

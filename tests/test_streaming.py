@@ -165,3 +165,19 @@ def test_dedupe_with_retention_keeps_one_copy(spark, scratch):
     got = spark.read.parquet(os.path.join(root, "tables", "distinct_records"))
     recs = read_feed_records(spark, data_dir("sf0.01"))
     assert got.count() == recs.select("topic", "partition", "offset").distinct().count()
+
+
+def test_upsert_replaces_changed_keys_and_replays_cleanly(spark, scratch):
+    import datetime as dt
+
+    from gustline.streaming.upsert import upsert_partitions
+
+    schema = "k string, n bigint, day date"
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    path = os.path.join(scratch, "table")
+    upsert_partitions(spark.createDataFrame([("a", 1, d1), ("b", 1, d1), ("c", 1, d2)], schema), path, ["k"], "day", 0)
+    second = spark.createDataFrame([("a", 5, d1), ("d", 1, d1)], schema)
+    upsert_partitions(second, path, ["k"], "day", 1)
+    upsert_partitions(second, path, ["k"], "day", 1)  # the same micro-batch replayed
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect())
+    assert got == [("a", 5, d1), ("b", 1, d1), ("c", 1, d2), ("d", 1, d1)]
