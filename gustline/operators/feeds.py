@@ -134,16 +134,14 @@ def merged_messages(accepted: DataFrame) -> DataFrame:
         "location_id",
         *_record_columns(),
         F.date_format(utc_wall_clock(F.col("timestamp")), "yyyy-MM-dd HH:mm:ss.SSS").alias("api_time_formatted"),
-        response_field(doc, "latitude", "double").alias("latitude"),
-        response_field(doc, "longitude", "double").alias("longitude"),
-        response_field(doc, "elevation", "double").alias("elevation"),
-        response_field(doc, "timezone_abbreviation", "string").alias("timezone_abbreviation"),
+        *site_fields(doc),
         json_text_map(object_field(doc, "hourly_units")).alias("hourly_units"),
         json_text_map(object_field(doc, "hourly")).alias("hourly"),
     )
 
 
-def _status_fields(doc: Column) -> list[Column]:
+def site_fields(doc: Column) -> list[Column]:
+    """The reported site of a response: coordinates, elevation and zone name."""
     return [
         response_field(doc, "latitude", "double").alias("latitude"),
         response_field(doc, "longitude", "double").alias("longitude"),
@@ -175,7 +173,7 @@ def latest_request(accepted: DataFrame) -> DataFrame:
     """Each location's latest accepted request with a summary of its payload."""
     time_axis = F.try_variant_get(F.col("doc"), f"$.hourly.{TIME_AXIS}", "array<variant>")
     hours = F.when(time_axis.isNotNull(), F.size(time_axis)).alias("forecast_hours")
-    latest = _latest_struct(accepted, [*_status_fields(F.col("doc")), hours])
+    latest = _latest_struct(accepted, [*site_fields(F.col("doc")), hours])
     return latest.select(
         "location_id",
         *[F.col(f"r.{c}").alias(c) for c in ("record_topic", "record_partition", "record_offset", "record_time")],

@@ -151,16 +151,12 @@ def live_status_stream(spark: SparkSession, tables_dir: str, root: str, once: bo
     late record with an older time can never replace a newer one.
     """
     accepted = classified_stream(spark, tables_dir, max_files).where(F.col("reason").isNull())
-    doc = F.col("doc")
     latest = F.struct(
         F.col("timestamp").alias("record_time"),
         F.col("partition").alias("record_partition"),
         F.col("offset").alias("record_offset"),
         F.col("topic").alias("record_topic"),
-        F.try_variant_get(doc, "$.latitude", "double").alias("latitude"),
-        F.try_variant_get(doc, "$.longitude", "double").alias("longitude"),
-        F.try_variant_get(doc, "$.elevation", "double").alias("elevation"),
-        F.try_variant_get(doc, "$.timezone_abbreviation", "string").alias("timezone_abbreviation"),
+        *feeds.site_fields(F.col("doc")),
     )
     status = accepted.groupBy("location_id").agg(F.max(latest).alias("r"), F.count(F.lit(1)).alias("request_count"))
     return _complete(status, root, "live_status", once)
