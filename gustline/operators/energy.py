@@ -54,7 +54,7 @@ def turbine_energy_estimate(summary: DataFrame, locations: DataFrame, turbine: T
         .when(speed >= t.rated_speed, F.lit(t.rated_power_kw))
         .otherwise(F.least(rising * factor, F.lit(t.rated_power_kw)))
     )
-    sites = locations.select("location_id", "site_name").dropDuplicates(["location_id"])
+    sites = locations.groupBy("location_id").agg(F.min("site_name").alias("site_name"))
     hours = summary.select(
         "location_id",
         "valid_at",

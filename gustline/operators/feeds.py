@@ -238,22 +238,27 @@ def feed_hourly_readings(accepted: DataFrame) -> DataFrame:
     )
 
 
-def live_forecast_curve(accepted: DataFrame) -> DataFrame:
+def live_forecast_curve(records: DataFrame, locations: DataFrame) -> DataFrame:
     """Every hour of each location's latest accepted request.
 
-    The latest record is found with a small grouped aggregate; only the
-    records it names are then unnested (redelivered copies are identical,
-    so one is kept). A location whose latest record has no usable pressure
-    series gives no rows; older records are never used instead.
+    The latest record is found with a small grouped aggregate over the
+    accepted records. Only the raw records it names are then picked out
+    (a semi-join on topic, partition and offset, before any parsing) and
+    unnested, so the second pass parses one response per location rather
+    than every record; redelivered copies are identical, so one is kept. A
+    location whose latest record has no usable pressure series gives no
+    rows; older records are never used instead.
     """
-    latest = _latest_struct(accepted, []).select(
+    latest = _latest_struct(accepted_records(records, locations), []).select(
         "location_id",
         F.col("r.record_topic").alias("topic"),
         F.col("r.record_partition").alias("partition"),
         F.col("r.record_offset").alias("offset"),
     )
-    chosen = accepted.join(latest, ["location_id", "topic", "partition", "offset"], "left_semi")
-    one_copy = chosen.dropDuplicates(["topic", "partition", "offset"])
+    chosen = records.join(latest, ["topic", "partition", "offset"], "inner").select(
+        "location_id", "topic", "partition", "offset", "timestamp", "value"
+    )
+    one_copy = chosen.distinct().withColumn("doc", parse_value(F.col("value")))
     curve = feed_hourly_readings(one_copy)
     return curve.select(
         "location_id",
@@ -341,7 +346,7 @@ def landing_reconciliation(accepted: DataFrame, header: DataFrame) -> DataFrame:
 
 def feed_status(locations: DataFrame, header: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per location: registered or not, polls landed, records retained, newest of each."""
-    registered = locations.select("location_id", F.lit(True).alias("registered")).dropDuplicates(["location_id"])
+    registered = locations.select("location_id").distinct().withColumn("registered", F.lit(True))
     landed = (
         header.where(F.col("location_id").isNotNull())
         .groupBy("location_id")

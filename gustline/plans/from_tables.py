@@ -170,7 +170,7 @@ def request_timeline(spark: SparkSession, tables_dir: str, bucket: str = "1 hour
 
 
 def live_forecast_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.live_forecast_curve(_accepted(spark, tables_dir))
+    return feeds.live_forecast_curve(read_feed_records(spark, tables_dir), read_locations(spark, tables_dir))
 
 
 def late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

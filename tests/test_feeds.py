@@ -75,8 +75,7 @@ def test_latest_request_breaks_ties_by_partition(spark):
 
 
 def test_live_curve_uses_only_the_latest_record(spark):
-    accepted = feeds.accepted_records(_records(spark), _locations(spark))
-    curve = feeds.live_forecast_curve(accepted).orderBy("location_id", "hour_index").collect()
+    curve = feeds.live_forecast_curve(_records(spark), _locations(spark)).orderBy("location_id", "hour_index").collect()
     assert [(r.location_id, r.hour_index, r.pressure_msl) for r in curve] == [
         ("loc1", 0, 1000.0), ("loc1", 1, 1001.0), ("loc1", 2, 1002.0), ("loc2", 0, 991.0), ("loc2", 1, 992.0)
     ]

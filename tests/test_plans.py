@@ -64,3 +64,16 @@ def test_reports_reuse_the_location_partitioning(spark, job):
     plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
     assert plan.count("FileScan") == 1
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+
+
+_MAP_COLUMNS = {"decode_topic"}  # map-typed columns cannot take part in set operations
+
+
+@pytest.mark.parametrize("job", sorted(
+    name for name, fn in vars(from_tables).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == from_tables.__name__
+    and name not in _MAP_COLUMNS
+))
+def test_results_support_set_operations(spark, job):
+    df = getattr(from_tables, job)(spark, data_dir("sf0.001"))
+    assert df.exceptAll(df).count() == 0
