@@ -2,7 +2,8 @@
 
 ``local_session`` is for single-machine runs (tests, timing). On a cluster
 the session comes from the deployment; the library only *reads* its
-settings, apart from the jobs whose contract pins the session time zone.
+settings, apart from the table build, which pins the session time zone to UTC
+while it runs.
 """
 
 from __future__ import annotations

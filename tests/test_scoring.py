@@ -20,24 +20,24 @@ from gustline.sources.tables import read_landing
 def golden_rows():
     """Seven made-up polls whose summary was worked out by hand.
 
-    tfid1 is polled daily; poll 1 is superseded by poll 2 on the same day,
+    site1 is polled daily; poll 1 is superseded by poll 2 on the same day,
     poll 4 has a quoted time axis and a short wind series, poll 5 supplies
-    the actual and has a bad time token. tfid2's pressure text is cut off,
-    tfid3's wind series is longer than its pressure series.
+    the actual and has a bad time token. site2's pressure text is cut off,
+    site3's wind series is longer than its pressure series.
     """
     a12 = "[2024-01-01T12:00, 2024-01-03T00:00]"
     return [
-        landing_row("tfid1", ms(2024, 1, 1, 6), {"time": a12, "pressure_msl": "[1000,1020]", "windspeed_10m": "[5,30]"}),
-        landing_row("tfid1", ms(2024, 1, 1, 18), {"time": a12, "pressure_msl": "[1001,1012]", "windspeed_10m": "[6,14]"}),
-        landing_row("tfid1", ms(2024, 1, 2, 18), {"time": "[2024-01-03T00:00, 2024-01-04T00:00]",
+        landing_row("site1", ms(2024, 1, 1, 6), {"time": a12, "pressure_msl": "[1000,1020]", "windspeed_10m": "[5,30]"}),
+        landing_row("site1", ms(2024, 1, 1, 18), {"time": a12, "pressure_msl": "[1001,1012]", "windspeed_10m": "[6,14]"}),
+        landing_row("site1", ms(2024, 1, 2, 18), {"time": "[2024-01-03T00:00, 2024-01-04T00:00]",
                                                   "pressure_msl": "[1009,1015]", "windspeed_10m": "[null,20]"}),
-        landing_row("tfid1", ms(2024, 1, 3, 18), {"time": '["2024-01-03T00:00","2024-01-04T00:00"]',
+        landing_row("site1", ms(2024, 1, 3, 18), {"time": '["2024-01-03T00:00","2024-01-04T00:00"]',
                                                   "pressure_msl": "[1011,1017]", "windspeed_10m": "[11]"}),
-        landing_row("tfid1", ms(2024, 1, 4, 18), {"time": "[2024-01-03T00:00, junk]",
+        landing_row("site1", ms(2024, 1, 4, 18), {"time": "[2024-01-03T00:00, junk]",
                                                   "pressure_msl": "[1010,999]", "windspeed_10m": "[10,1]"}),
-        landing_row("tfid2", ms(2024, 1, 1, 18), {"time": "[2024-01-03T00:00]", "pressure_msl": "[1005",
+        landing_row("site2", ms(2024, 1, 1, 18), {"time": "[2024-01-03T00:00]", "pressure_msl": "[1005",
                                                   "windspeed_10m": "[7]"}),
-        landing_row("tfid3", ms(2024, 1, 1, 18), {"time": "[2024-01-03T00:00]", "pressure_msl": "[1008]",
+        landing_row("site3", ms(2024, 1, 1, 18), {"time": "[2024-01-03T00:00]", "pressure_msl": "[1008]",
                                                   "windspeed_10m": "[8,9]"}),
     ]
 
@@ -61,22 +61,22 @@ def test_golden_counts(spark):
 def test_golden_summary(spark):
     got = {(r.location_id, r.valid_at): r for r in _summary(spark, golden_rows()).collect()}
     d3, d4 = dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 4)
-    assert set(got) == {("tfid1", d3), ("tfid1", d4), ("tfid3", d3)}
-    r = got[("tfid1", d3)]
+    assert set(got) == {("site1", d3), ("site1", d4), ("site3", d3)}
+    r = got[("site1", d3)]
     assert (r.pressure_msl_mean, r.pressure_msl_mse, r.windspeed_10m_mean, r.windspeed_10m_mse) == (1010.5, 2.5, 14.0, 16.0)
-    r = got[("tfid1", d4)]
+    r = got[("site1", d4)]
     assert (r.pressure_msl_mean, r.pressure_msl_mse, r.windspeed_10m_mean, r.windspeed_10m_mse) == (1016.0, None, 20.0, None)
-    r = got[("tfid3", d3)]
+    r = got[("site3", d3)]
     assert (r.pressure_msl_mean, r.pressure_msl_mse, r.windspeed_10m_mean, r.windspeed_10m_mse) == (1008.0, None, 8.0, None)
     # The location-wide last issue is the latest issue among forecasts of the location's last hour.
-    assert got[("tfid1", d3)].last_issued_at == got[("tfid1", d4)].last_issued_at
+    assert got[("site1", d3)].last_issued_at == got[("site1", d4)].last_issued_at
 
 
 def test_golden_hour_scope(spark):
     loc = {(r.location_id, r.valid_at): r.last_issued_at for r in _summary(spark, golden_rows()).collect()}
     hour = {(r.location_id, r.valid_at): r.last_issued_at for r in _summary(spark, golden_rows(), "hour").collect()}
     d3 = dt.datetime(2024, 1, 3)
-    assert hour[("tfid1", d3)] < loc[("tfid1", d3)]
+    assert hour[("site1", d3)] < loc[("site1", d3)]
     assert all(hour[k] <= loc[k] for k in loc)
 
 
