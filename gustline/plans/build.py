@@ -95,7 +95,7 @@ class ForecastStore:
         self.path = path
         self.daily_path = os.path.join(path, "daily")
         self.hours_path = os.path.join(path, "hours")
-        self._round = 0
+        self._stage_count = 0
         # Schemas of the stored tables, from the plan over an empty input,
         # so an empty store (or an empty refresh) still reads back.
         template = self._scorable(scoring.daily_readings(unnest.hourly_readings(
@@ -126,8 +126,8 @@ class ForecastStore:
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
         """Write to a staging folder and read back, cutting the lineage."""
-        self._round += 1
-        path = os.path.join(self.path, "_staging", f"{name}-{self._round}")
+        self._stage_count += 1
+        path = os.path.join(self.path, "_staging", f"{name}-{self._stage_count}")
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
