@@ -89,3 +89,90 @@ def test_decode_topic(spark, scale):
             assert row.latitude == doc.get("latitude") and row.timezone_abbreviation == doc.get("timezone_abbreviation")
             assert {k: json.loads(v) for k, v in row.hourly.items()} == doc["hourly"]
             assert {k: json.loads(v) for k, v in row.hourly_units.items()} == doc["hourly_units"]
+
+
+def _hour(token):
+    import datetime as dt
+    import re
+
+    if not isinstance(token, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}", token):
+        return None
+    try:
+        return dt.datetime.strptime(token, "%Y-%m-%dT%H:%M")
+    except ValueError:
+        return None
+
+
+def _num(x):
+    if isinstance(x, bool) or x is None:
+        return None
+    if isinstance(x, (int, float)):
+        return float(x)
+    try:
+        return float(x)
+    except (TypeError, ValueError):
+        return None
+
+
+MEASURES = ["pressure_msl", "temperature_2m", "temperature_80m", "windgusts_10m",
+            "windspeed_10m", "windspeed_80m", "winddirection_10m", "winddirection_80m"]
+
+
+def _accepted(scale):
+    owners = {}
+    for r in _rows(scale, "locations"):
+        owners.setdefault(r["topic"], r["location_id"])
+        owners[r["topic"]] = min(owners[r["topic"]], r["location_id"])
+    out = []
+    for r in _rows(scale, "feed_records"):
+        doc = _decode(r["value"])
+        if r["topic"] in owners and doc is not None:
+            out.append((owners[r["topic"]], r, doc))
+    return out
+
+
+def _unnest(loc, rec, doc):
+    hourly = doc["hourly"]
+    pressure = hourly.get("pressure_msl")
+    if not isinstance(pressure, list):
+        return []
+    times = hourly.get("time") if isinstance(hourly.get("time"), list) else []
+    rows = []
+    for i, p in enumerate(pressure):
+        row = {"location_id": loc, "hour_index": i, "valid_at": _hour(times[i]) if i < len(times) else None,
+               "pressure_msl": _num(p)}
+        for m in MEASURES[1:]:
+            s = hourly.get(m) if isinstance(hourly.get(m), list) else []
+            row[m] = _num(s[i]) if i < len(s) else None
+        rows.append(row)
+    return rows
+
+
+def _key(row, cols):
+    return tuple((0, "") if row[c] is None else (1, str(row[c])) for c in cols)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_hourly_readings_batch(spark, scale):
+    from gustline.operators import feeds
+    from gustline.sources.tables import read_feed_records, read_locations
+
+    cols = ["location_id", "hour_index", "valid_at", *MEASURES]
+    want = sorted((_key(r, cols) for loc, rec, doc in _accepted(scale) for r in _unnest(loc, rec, doc)))
+    d = data_dir(scale)
+    got_df = feeds.feed_hourly_readings(feeds.accepted_records(read_feed_records(spark, d), read_locations(spark, d)))
+    got = sorted(_key(r.asDict(), cols) for r in got_df.collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_live_forecast_curve(spark, scale):
+    latest = {}
+    for loc, rec, doc in _accepted(scale):
+        rank = (rec["timestamp"], rec["partition"], rec["offset"])
+        if loc not in latest or rank > latest[loc][0]:
+            latest[loc] = (rank, rec, doc)
+    cols = ["location_id", "hour_index", "valid_at", *MEASURES]
+    want = sorted(_key(r, cols) for loc, (_, rec, doc) in latest.items() for r in _unnest(loc, rec, doc))
+    got = sorted(_key(r.asDict(), cols) for r in from_tables.live_forecast_curve(spark, data_dir(scale)).collect())
+    assert got == want
