@@ -47,7 +47,9 @@ def main(argv: list[str] | None = None) -> int:
 
     jobs = available_jobs()
     if args.list:
-        print("\n".join(jobs))
+        for name, fn in jobs.items():
+            summary = (inspect.getdoc(fn) or "").split("\n", 1)[0]
+            print(f"{name:30s} {summary}")
         return 0
     if not args.job or not args.tables_dir or args.job not in jobs:
         parser.error("give a job from --list and a tables folder")

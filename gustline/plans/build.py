@@ -183,6 +183,7 @@ def incremental_forecast_refresh(raw: DataFrame, out_dir: str, cutoff: datetime
 
 
 def incremental_forecast_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the summary of polls before the cutoff, refresh it with the rest; return it."""
     return incremental_forecast_refresh(read_landing(spark, tables_dir), run_dir(spark, "incremental_forecast_refresh"))
 
 
@@ -198,6 +199,7 @@ def feeds_to_forecast_summary(landing: DataFrame, records: DataFrame, locations:
 
 
 def feeds_to_forecast_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the retained topic records next to the history and score both; return the summary."""
     return feeds_to_forecast_summary(
         read_landing(spark, tables_dir),
         read_feed_records(spark, tables_dir),

@@ -172,6 +172,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str, root: str, once: bool =
 
 
 def stream_fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver the accepted records to the history and live sinks; report what each holds."""
     root = run_dir(spark, "stream_fan_out")
     run_to_completion(*stream_fan_out(spark, tables_dir, root))
     layout = IngestLayout(root)

@@ -77,6 +77,7 @@ def hourly_readings_stream(spark: SparkSession, tables_dir: str, root: str, once
 
 
 def hourly_readings_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unnest the landing files as a stream into the hourly staging table; return it."""
     root = run_dir(spark, "hourly_readings_stream")
     run_to_completion(hourly_readings_stream(spark, tables_dir, root))
     return _read(spark, root, "hourly_readings", hourly_readings_rows(spark, tables_dir))
@@ -97,6 +98,7 @@ def feed_hourly_readings_stream(spark: SparkSession, tables_dir: str, root: str,
 
 
 def feed_hourly_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unnest accepted topic records as a stream into hourly rows; return them."""
     root = run_dir(spark, "feed_hourly_readings")
     run_to_completion(feed_hourly_readings_stream(spark, tables_dir, root))
     return _read(spark, root, "feed_hourly_readings", feed_hourly_rows(spark, tables_dir))
@@ -138,6 +140,7 @@ def dedupe_redeliveries_stream(spark: SparkSession, tables_dir: str, root: str,
 
 
 def dedupe_redeliveries_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep one row per topic-record position as a stream; return the rows."""
     root = run_dir(spark, "dedupe_redeliveries_stream")
     run_to_completion(dedupe_redeliveries_stream(spark, tables_dir, root))
     return _read(spark, root, "distinct_records", distinct_record_rows(spark, tables_dir))
@@ -173,6 +176,7 @@ def read_live_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each location's latest request and request count as a stream; return the status."""
     root = run_dir(spark, "live_status_stream")
     run_to_completion(live_status_stream(spark, tables_dir, root))
     return read_live_status(spark, root)
@@ -238,6 +242,7 @@ def read_request_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_timeline_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep accepted records per location and hour as a stream; return the timeline."""
     root = run_dir(spark, "request_timeline_stream")
     run_to_completion(*request_timeline_stream(spark, tables_dir, root))
     return read_request_timeline(spark, root)
