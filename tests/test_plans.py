@@ -77,3 +77,13 @@ _MAP_COLUMNS = {"decode_topic"}  # map-typed columns cannot take part in set ope
 def test_results_support_set_operations(spark, job):
     df = getattr(from_tables, job)(spark, data_dir("sf0.001"))
     assert df.exceptAll(df).count() == 0
+
+
+def test_command_line_list_prints_descriptions(capsys):
+    from gustline.__main__ import main
+
+    assert main(["--list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    described = {line.split()[0]: line[30:].strip() for line in lines}
+    assert described["forecast_summary"].startswith("Mean forecast and MSE")
+    assert all(described.values())
