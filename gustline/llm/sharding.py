@@ -31,7 +31,7 @@ aggregate(
     'placed', cast(array() AS array<struct<cell: int, shard: int, first_slot: bigint>>)),
   (state, c) -> element_at(transform(
     array(coalesce(
-      element_at(filter(c.route, s -> state.load[s] + c.size <= room), 1),
+      get(filter(c.route, s -> state.load[s] + c.size <= room), 0),
       array_min(transform(state.load, (x, i) -> struct(x, i))).i)),
     to -> named_struct(
       'load', transform(state.load, (x, i) -> if(i = to, x + c.size, x)),
