@@ -7,10 +7,10 @@
    groups of copies of any size cost one row each from here on.
 3. Classes that share a band key are candidates. Each is paired with the
    smallest id of its bucket, so a bucket gives as many pairs as members.
-   Buckets whose members are not yet connected are then compared inside.
 4. The share of equal packed bits, corrected for chance matches, estimates the
-   similarity; pairs that may reach the threshold are confirmed on full sets.
-5. Confirmed links give connected components.
+   similarity of a pair. Pairs that are roughly alike form clusters.
+5. Inside a cluster, texts that may reach the threshold by their estimate are
+   confirmed on full sets; confirmed links give the components.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ from gustline.llm.words import shingle_sets, text_runs, words_of
 HASHES = 128  # minima per text
 ROWS = 4  # minima per band: pairs at similarity 0.8 share a band with probability 1 - 5e-8
 BITS = 4  # kept of each minimum
-# Estimates this far below the threshold are still confirmed on full sets: over
-# five standard errors of the estimate.
-MARGIN = 0.2
+# Estimates this far below the threshold are still confirmed on full sets: four
+# standard errors of the estimate.
+MARGIN = 0.15
+ALIKE = 0.5  # estimate from which a text joins the cluster of its bucket's smallest id
 
 MULTIPLIERS = (mix64(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -100,60 +101,42 @@ def packed(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), HASHES * BITS // 8)
 
 
-def likely(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """Keep the pairs ``a``, ``b`` whose estimated similarity may reach the threshold."""
+def likely(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """Keep the pairs ``a``, ``b`` of at least this estimated similarity."""
 
     def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame.loc[estimate(packed(frame.low_a), packed(frame.low_b)) >= threshold - MARGIN, ["a", "b"]]
+                yield frame.loc[estimate(packed(frame.low_a), packed(frame.low_b)) >= least, ["a", "b"]]
 
     sides = [signed.select(F.col("doc_id").alias(side), F.col("low").alias(f"low_{side}")) for side in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(keep, "a bigint, b bigint")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Keep the pairs whose full shingle sets reach the threshold."""
-    percent = round(threshold * 100)
+def link_members(cluster: pa.Table, words: int, threshold: float) -> pa.Table:
+    """Components of one cluster, by full shingle sets.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_runs(batch, "text_a"):
-                own = batch.slice(run.first, run.last - run.first)
-                (left, at), verdict = shingle_sets(words_of(run), words), []
-                for other in text_runs(own, "text_b"):
-                    right, to = shingle_sets(words_of(other), words)
-                    for i in range(other.last - other.first):
-                        one, two = left[at[other.first + i] : at[other.first + i + 1]], right[to[i] : to[i + 1]]
-                        both = len(np.intersect1d(one, two, assume_unique=True))
-                        verdict.append(100 * both >= percent * (len(one) + len(two) - both))
-                yield own.filter(pa.array(verdict, pa.bool_())).select(["a", "b"])
-
-    used = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(used, "doc_id", "left_semi")
-    for side in "ab":
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.mapInArrow(check, "a bigint, b bigint")
-
-
-def compare_inside(members: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs between members of one bucket that belong to different components.
-
-    ``members`` has ``key``, ``doc_id``, ``component`` and ``low``. Rows of a
-    bucket are compared block by block, and only likely pairs leave the task.
+    Each text is compared with earlier ones that it is not yet connected with,
+    the likeliest first; only its component leaves the task.
     """
-
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("doc_id")
-        low, ids, owner = packed(frame.low), frame.doc_id.to_numpy(), frame.component.to_numpy()
-        found = []
-        for i in range(1, len(ids)):
-            other = np.flatnonzero(owner[:i] != owner[i])
-            near = other[estimate(low[other], low[i]) >= threshold - MARGIN]
-            found.append(pd.DataFrame({"a": ids[i], "b": ids[near]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-
-    return members.groupBy("key").applyInPandas(compare, "a bigint, b bigint").distinct()
+    cluster = cluster.sort_by("doc_id").combine_chunks()
+    ids, low = cluster["doc_id"].to_numpy(), packed(cluster["low"].to_pandas())
+    sets: list[np.ndarray] = []
+    for batch in cluster.to_batches():
+        for run in text_runs(batch, "text"):
+            hashes, first = shingle_sets(words_of(run), words)
+            sets.extend(np.split(hashes, first[1:-1]))
+    percent, component = round(threshold * 100), np.arange(len(ids))
+    for i in range(1, len(ids)):
+        score = estimate(low[:i], low[i])
+        for j in np.argsort(-score, kind="stable")[: np.count_nonzero(score >= threshold - MARGIN)]:
+            if component[j] == component[i]:
+                continue
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                low_id, high_id = sorted((component[i], component[j]))
+                component[: i + 1][component[: i + 1] == high_id] = low_id
+    return pa.table({"head": ids, "component_id": ids[component]})
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -174,24 +157,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
 
     keyed = heads.select(F.explode("bands").alias("key"), F.col("doc_id").alias("b"))
     buckets = keyed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = store(keyed.join(buckets, "key"), "near_duplicates")
-    pairs = shared.where("a <> b").select("a", "b").distinct()
-    links = store(confirm(likely(pairs, heads, threshold), docs, words, threshold), "near_duplicates")
-
-    # A bucket may still hold members that its smallest id does not resemble.
-    found = components(links)
-    grouped = shared.join(found.withColumnRenamed("id", "b"), "b", "left").select(
-        "key", F.col("b").alias("doc_id"), F.coalesce("component", "b").alias("component")
+    pairs = keyed.join(buckets, "key").where("a <> b").select("a", "b").distinct()
+    clusters = components(likely(pairs, heads, ALIKE), "near_duplicates").withColumnRenamed("id", "doc_id")
+    found = (
+        clusters.join(heads.select("doc_id", "low"), "doc_id")
+        .join(docs.select("doc_id", "text"), "doc_id")
+        .groupBy("component")
+        .applyInArrow(lambda cluster: link_members(cluster, words, threshold), "head bigint, component_id bigint")
     )
-    several = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    rest = grouped.join(several.select("key"), "key", "left_semi").join(heads.select("doc_id", "low"), "doc_id")
-    untried = store(compare_inside(rest, threshold).join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"), "near_duplicates")
-    if untried.limit(1).count():
-        links = store(links.union(confirm(untried, docs, words, threshold)), "near_duplicates")
-        found = components(links)
-
-    named = member.join(found.withColumnRenamed("id", "head"), "head", "left").select(
-        "doc_id", F.coalesce("component", "head").alias("component_id")
+    named = member.join(found, "head", "left").select(
+        "doc_id", F.coalesce("component_id", "head").alias("component_id")
     )
     return signed.join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
