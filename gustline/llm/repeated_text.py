@@ -33,7 +33,8 @@ from gustline.llm.words import BASE, Texts, piece_hashes, text_runs
 LENGTH = 50
 ANCHOR = 16
 SEPARATOR = 0xFF  # in no UTF-8 text
-BLOCK = 4 << 20
+BLOCK = 4 << 20  # bytes of text that are dealt together
+RUN = 1 << 20  # bytes that array code holds at once
 
 
 def anchored(texts: Texts) -> dict[str, np.ndarray]:
@@ -107,25 +108,30 @@ def runs_of(block: pa.Table) -> list[tuple[np.ndarray, Texts]]:
     return [
         (batch.column("doc_id").to_numpy(zero_copy_only=False)[run.first : run.last], run)
         for batch in block.combine_chunks().to_batches()
-        for run in text_runs(batch, "text", BLOCK)
+        for run in text_runs(batch, "text", RUN)
     ]
 
 
+def short(keys: np.ndarray) -> np.ndarray:
+    """Half of each hash, to send. Anchors that get equal halves are compared in vain, no more."""
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
 def anchor_keys(block: pa.Table, parts: int) -> pa.Table:
     rows, seen = [], 0
     number = block["block"][0].as_py()
     for ids, run in runs_of(block):
         found = anchored(run)
         for part, at in by_part((found["key"] % np.uint64(parts)).astype(np.int64), parts):
-            rows.append((part, number, found["key"][at].tobytes(), (found["text"][at] + seen).astype(np.int32).tobytes()))
+            rows.append((part, number, short(found["key"][at]).tobytes(), (found["text"][at] + seen).astype(np.int32).tobytes()))
         seen += len(ids)
     return table(rows, KEYS)
 
 
 def shared_keys(part: pa.Table) -> pa.Table:
     """For each block, its anchors that also occur in another document."""
-    keys = unpack(part["keys"], np.uint64)
-    counts = np.array([len(k) // 8 for k in part["keys"].to_pylist()])
+    keys = unpack(part["keys"], np.uint32)
+    counts = np.array([len(k) // 4 for k in part["keys"].to_pylist()])
     blocks = np.repeat(part["block"].to_numpy(), counts)
     owner = (blocks.astype(np.int64) << 32) | unpack(part["texts"], np.int32)
     order = np.argsort(keys, kind="stable")
@@ -144,12 +150,12 @@ def cut_pieces(block: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
     """The text around each shared anchor of a block."""
     if not len(block) or not len(shared):
         return table([], PIECES)
-    known = np.sort(unpack(shared["keys"], np.uint64))
+    known = np.sort(unpack(shared["keys"], np.uint32))
     number, rows = block["block"][0].as_py(), []
     for ids, run in runs_of(block):
         found = anchored(run)
-        near = np.minimum(np.searchsorted(known, found["key"]), len(known) - 1)
-        keep = known[near] == found["key"]
+        near = np.minimum(np.searchsorted(known, short(found["key"])), len(known) - 1)
+        keep = known[near] == short(found["key"])
         key, text, start = found["key"][keep], found["text"][keep], found["start"][keep]
         length = found["last"][keep] + LENGTH - start
         local = (start - run.at[:-1][text]).astype(np.int32)
@@ -158,10 +164,10 @@ def cut_pieces(block: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
                 (
                     part,
                     number,
-                    key[at].tobytes(),
+                    short(key[at]).tobytes(),
                     ids[text[at]].astype(np.int64).tobytes(),
                     local[at].tobytes(),
-                    length[at].astype(np.int32).tobytes(),
+                    length[at].astype(np.uint8).tobytes(),
                     gather(run.data, start[at], length[at]).tobytes(),
                 )
             )
@@ -184,12 +190,12 @@ def first_documents(pieces: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     return gather(first, begin, strings)
 
 
-def repeated_spans(part: pa.Table, limit: int = BLOCK) -> pa.Table:
+def repeated_spans(part: pa.Table, limit: int = RUN) -> pa.Table:
     """Spans of strings that an earlier document has, found in one shard."""
-    keys, docs = unpack(part["keys"], np.uint64), unpack(part["docs"], np.int64)
-    local, lengths = unpack(part["starts"], np.int32).astype(np.int64), unpack(part["lengths"], np.int32).astype(np.int64)
+    keys, docs = unpack(part["keys"], np.uint32).astype(np.uint64), unpack(part["docs"], np.int64)
+    local, lengths = unpack(part["starts"], np.int32).astype(np.int64), unpack(part["lengths"], np.uint8).astype(np.int64)
     data = unpack(part["bytes"], np.uint8)
-    blocks = np.repeat(part["block"].to_numpy(), [len(k) // 8 for k in part["keys"].to_pylist()])
+    blocks = np.repeat(part["block"].to_numpy(), [len(k) // 4 for k in part["keys"].to_pylist()])
     begin = np.cumsum(lengths) - lengths
     # Equal pieces are sorted once, for the smallest of their documents.
     same = keys + piece_hashes(data, begin, begin + lengths, lower=False) * np.uint64(BASE)

@@ -34,7 +34,7 @@ class Texts:
     at: np.ndarray
 
 
-def text_runs(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[Texts]:
+def text_runs(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[Texts]:
     """Cut a batch into runs of texts of about ``limit`` bytes; NULL counts as empty.
 
     Array code needs several times the size of its input, so the cuts bound a
@@ -52,7 +52,7 @@ def text_runs(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Itera
         start = end
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse, modulo 2**64."""
     size = 1 << log_size
@@ -66,7 +66,7 @@ def powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
     """A 64-bit hash of each piece ``data[start:end]``, from one pass over the bytes."""
-    up, down = powers(max(22, int(len(data)).bit_length()))
+    up, down = powers(max(20, int(len(data)).bit_length()))
     values = mix64(np.arange(1, 257, dtype=np.uint64))
     values = values[LOWER] if lower else values
     sums = np.zeros(len(data) + 1, np.uint64)
