@@ -13,8 +13,14 @@ from gustline.columns import MS_PER_DAY
 
 
 def utc_day(epoch_ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond instant; NULL if no timestamp can hold it."""
+    day = F.date_from_unix_date(F.floor(epoch_ms / F.lit(MS_PER_DAY)).try_cast("int"))
+    return F.when(instant(epoch_ms).isNotNull(), day)
+
+
+def instant(epoch_ms: Column) -> Column:
+    """The timestamp of epoch milliseconds; NULL, not an error, if none can hold it."""
+    return F.timestamp_micros(F.try_multiply(epoch_ms, F.lit(1000)))
 
 
 def lead_days(valid_at: Column, issue_day: Column) -> Column:

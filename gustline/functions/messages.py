@@ -55,9 +55,20 @@ def content_schema(hourly_as_map: bool = False) -> T.StructType:
     )
 
 
+def only_value(text: Column | str, kind: T.DataType) -> Column:
+    """Parse text that holds one JSON value and nothing after it; NULL otherwise.
+
+    The parser stops after a complete value, so the text is read as the only
+    element of an array: anything that follows breaks the array or adds to it.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    values = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(kind))
+    return F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), 0)[0]
+
+
 def parse_metadata(col: Column | str = "record_metadata") -> Column:
     """Envelope fields; a NULL or malformed envelope gives NULL fields."""
-    return F.from_json(col, METADATA_SCHEMA)
+    return only_value(col, METADATA_SCHEMA)
 
 
 def parse_content(col: Column | str = "record_content", hourly_as_map: bool = False) -> Column:
@@ -65,7 +76,7 @@ def parse_content(col: Column | str = "record_content", hourly_as_map: bool = Fa
 
     Content that is not a JSON object yields a struct of NULLs.
     """
-    return F.from_json(col, content_schema(hourly_as_map))
+    return only_value(col, content_schema(hourly_as_map))
 
 
 def number_array(text: Column) -> Column:
@@ -76,8 +87,8 @@ def number_array(text: Column) -> Column:
     The direct numeric parse covers almost every series, so the slower
     string-then-cast route only runs when it fails.
     """
-    direct = F.from_json(text, "array<double>")
-    via_text = F.from_json(text, "array<string>").try_cast("array<double>")
+    direct = only_value(text, T.ArrayType(T.DoubleType()))
+    via_text = only_value(text, T.ArrayType(T.StringType())).try_cast("array<double>")
     return F.coalesce(direct, via_text)
 
 

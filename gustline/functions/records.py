@@ -36,7 +36,13 @@ def parse_value(value: Column | str = "value") -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # Read as the only element of an array, so that text after the value is an error.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    only = F.transform(
+        F.array(wrapped),
+        lambda w: F.when(F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "variant")),
+    )
+    return F.when(F.is_valid_utf8(text), only[0])
 
 
 def object_field(doc: Column, name: str) -> Column:

@@ -43,16 +43,18 @@ def turbine_energy_estimate(summary: DataFrame, locations: DataFrame, turbine: T
     density = (F.col("pressure_msl_mean") * F.lit(100.0)) / (
         F.lit(DRY_AIR_GAS_CONSTANT) * (F.col("temperature_80m_mean") + F.lit(273.15))
     )
-    factor = F.coalesce(density / F.lit(STANDARD_AIR_DENSITY), F.lit(1.0))
+    # Power follows density times the cube of the speed, so density can be
+    # counted as speed; the curve then has no jump at the rated speed.
+    felt = speed * F.coalesce(F.cbrt(density / F.lit(STANDARD_AIR_DENSITY)), F.lit(1.0))
     t = turbine
-    rising = F.lit(t.rated_power_kw) * (F.pow(speed, 3) - F.lit(t.cut_in_speed**3)) / F.lit(
+    rising = F.lit(t.rated_power_kw) * (F.pow(felt, 3) - F.lit(t.cut_in_speed**3)) / F.lit(
         t.rated_speed**3 - t.cut_in_speed**3
     )
     power = (
         F.when(speed.isNull(), F.lit(None).cast("double"))
-        .when((speed < t.cut_in_speed) | (speed >= t.cut_out_speed), F.lit(0.0))
-        .when(speed >= t.rated_speed, F.lit(t.rated_power_kw))
-        .otherwise(F.least(rising * factor, F.lit(t.rated_power_kw)))
+        .when((felt < t.cut_in_speed) | (speed >= t.cut_out_speed), F.lit(0.0))
+        .when(felt >= t.rated_speed, F.lit(t.rated_power_kw))
+        .otherwise(rising)
     )
     sites = locations.groupBy("location_id").agg(F.min("site_name").alias("site_name"))
     hours = summary.select(

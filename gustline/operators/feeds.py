@@ -44,6 +44,15 @@ def topic_owners(locations: DataFrame) -> DataFrame:
     return locations.groupBy("topic").agg(F.min("location_id").alias("location_id"))
 
 
+def with_document(records: DataFrame) -> DataFrame:
+    """Add ``doc``, the parsed value.
+
+    A generator makes the column: Spark would copy a plain one into every later
+    filter and field, and parse each record several times.
+    """
+    return records.select("*", F.inline(F.array(F.struct(parse_value(F.col("value")).alias("doc")))))
+
+
 def decode_topic(records: DataFrame) -> DataFrame:
     """Decode every record with the fixed nine-field response schema.
 
@@ -51,8 +60,7 @@ def decode_topic(records: DataFrame) -> DataFrame:
     JSON holding an ``hourly`` object. ``hourly_units`` and ``hourly`` map
     each key to the JSON text of its value.
     """
-    doc = parse_value(F.col("value"))
-    docs = records.select(*_record_columns(), doc.alias("doc"))
+    docs = with_document(records).select(*_record_columns(), "doc")
     ok = is_response(F.col("doc"))
     fields = [F.when(ok, response_field(F.col("doc"), n, t)).alias(n) for n, t in RESPONSE_FIELDS]
     return docs.select(
@@ -71,9 +79,7 @@ def classify_records(records: DataFrame, locations: DataFrame) -> DataFrame:
     value) and ``reason`` (NULL for accepted records).
     """
     tagged = records.join(topic_owners(locations), "topic", "left")
-    doc = parse_value(F.col("value"))
-    parsed = tagged.withColumn("doc", doc)
-    return parsed.withColumn(
+    return with_document(tagged).withColumn(
         "reason", rejection_reason(F.col("value"), F.col("doc"), F.col("location_id").isNotNull())
     )
 
@@ -98,13 +104,14 @@ def quarantine_undecodable(records: DataFrame, locations: DataFrame) -> DataFram
     return quarantine_rows(classify_records(records, locations))
 
 
-def tag_location(decoded: DataFrame, location_id: str) -> DataFrame:
+def tag_location(records: DataFrame, location_id: str) -> DataFrame:
     """Tag the records of one location's topic with that location.
 
-    For a deployment that reads each topic as its own stream: adds the
-    constant ``location_id``; ``merged_messages`` then shapes the result.
+    For a deployment that reads each topic as its own stream: adds the parsed
+    value ``doc`` and the constant ``location_id``. ``merged_messages`` shapes
+    the records whose ``doc`` is a response.
     """
-    return decoded.withColumn("location_id", F.lit(location_id))
+    return with_document(records).withColumn("location_id", F.lit(location_id))
 
 
 def merge_locations(feeds_by_location: dict[str, DataFrame]) -> DataFrame:

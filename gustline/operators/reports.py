@@ -202,3 +202,33 @@ def direction_error(pairs: DataFrame, measures: Sequence[str] = DIRECTIONS) -> D
         stack_columns(measures, [(f"{m}__pairs", f"{m}__bias", f"{m}__mae", f"{m}__rmse") for m in measures],
                       ("measure", "pairs", "mean_error_deg", "mean_abs_error_deg", "rmse_deg")),
     ).select("location_id", "measure", "lead_days", "pairs", "mean_error_deg", "mean_abs_error_deg", "rmse_deg")
+
+
+def forecast_skill(pairs: DataFrame, actuals: DataFrame, measures: Sequence[str] = SCORED) -> DataFrame:
+    """How much smaller the forecasts' mean squared error is than that of persistence.
+
+    The persistence value of a forecast issued on day D is what was reported for
+    the same clock time of day D-1, the latest day known then. ``skill`` is
+    1 - MSE / persistence MSE over pairs that have a forecast, an actual and a
+    persistence value; NULL where persistence was never wrong or never known.
+    """
+    lead = lead_days(F.col("valid_at"), F.col("issue_day_forecast"))
+    forecasts = pairs.withColumn("lead_days", lead).withColumn(
+        "known_at", F.timestamp_add("DAY", -(F.col("lead_days") + 1), F.col("valid_at"))
+    )
+    known = actuals.select("location_id", F.col("valid_at").alias("known_at"), *[F.col(m).alias(f"{m}_known") for m in measures])
+    joined = forecasts.join(known, ["location_id", "known_at"], "left")
+
+    def errors(side: str, m: str) -> Column:
+        whole = F.col(f"{m}_forecast").isNotNull() & F.col(f"{m}_actual").isNotNull() & F.col(f"{m}_known").isNotNull()
+        return F.when(whole, F.pow(F.col(f"{m}_{side}") - F.col(f"{m}_actual"), 2))
+
+    scored = joined.groupBy("location_id", "lead_days").agg(
+        *[F.count(errors("known", m)).alias(f"{m}_pairs") for m in measures],
+        *[F.avg(errors("forecast", m)).alias(f"{m}_mse") for m in measures],
+        *[F.avg(errors("known", m)).alias(f"{m}_known_mse") for m in measures],
+    )
+    columns = [(f"{m}_pairs", f"{m}_mse", f"{m}_known_mse") for m in measures]
+    long = scored.select("location_id", "lead_days", stack_columns(measures, columns, ("measure", "pairs", "mse", "persistence_mse")))
+    skill = F.when(F.col("persistence_mse") > 0, 1 - F.col("mse") / F.col("persistence_mse"))
+    return long.select("location_id", "measure", "lead_days", "pairs", "mse", "persistence_mse", skill.alias("skill"))

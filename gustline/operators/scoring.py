@@ -67,7 +67,8 @@ def daily_readings(hourly: DataFrame) -> DataFrame:
         .groupBy("location_id", "issue_day", "valid_at")
         .agg(F.max(rank).alias("best"))
     )
-    return best.select(*[F.col(f"best.{c}").alias(c) for c in HOURLY_COLUMNS], "issue_day")
+    # Keys come from the grouping, so that filters on them move below the shuffle.
+    return best.select(*[F.col(c if c in HOUR_KEY else f"best.{c}").alias(c) for c in HOURLY_COLUMNS], "issue_day")
 
 
 def _lead(df: DataFrame) -> Column:

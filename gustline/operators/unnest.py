@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.columns import ANCHOR, HOURLY_COLUMNS, MEASURES, TIME_AXIS
+from gustline.functions.days import instant
 from gustline.functions.messages import (
     number_array,
     parse_content,
@@ -41,7 +42,7 @@ def _header(m: str = "m", c: str = "c") -> list[Column]:
         F.col(f"{c}.longitude").alias("longitude"),
         F.col(f"{c}.timezone_abbreviation").alias("time_zone"),
         F.col(f"{c}.idloc").alias("location_id"),
-        F.timestamp_millis(ms).alias("issued_at"),
+        instant(ms).alias("issued_at"),
         ms.alias("issued_ms"),
     ]
 
@@ -56,7 +57,7 @@ def message_header(raw: DataFrame) -> DataFrame:
     return _parsed(raw).select(
         F.col("c.idloc").alias("location_id"),
         F.col("m.CreateTime").alias("issued_ms"),
-        F.timestamp_millis(F.col("m.CreateTime")).alias("issued_at"),
+        instant(F.col("m.CreateTime")).alias("issued_at"),
         F.col("c.latitude").alias("latitude"),
         F.col("c.longitude").alias("longitude"),
         F.col("c.elevation").alias("elevation"),

@@ -142,8 +142,9 @@ class ForecastStore:
         """Fold newly landed rows into the store, rewriting only touched days."""
         fresh = self._scorable(scoring.daily_readings(unnest.hourly_readings(new_raw)))
         fresh = self._staged(fresh, "fresh")
-        days = fresh.select("valid_day").distinct()
-        stored = self.spark.read.schema(self._daily_schema).parquet(self.daily_path).join(days, "valid_day", "left_semi")
+        # Calendar days, as values: a join would read every partition.
+        days = [row[0] for row in fresh.select("valid_day").distinct().collect()]
+        stored = self.spark.read.schema(self._daily_schema).parquet(self.daily_path).where(F.col("valid_day").isin(days))
         merged = scoring.daily_readings(
             stored.select(*DAILY_COLUMNS[:-1]).unionByName(fresh.select(*DAILY_COLUMNS[:-1]))
         )

@@ -111,6 +111,12 @@ def mse_by_lead_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.mse_by_lead_day(forecast_errors(spark, tables_dir))
 
 
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error against that of persistence, per location, measure and lead day."""
+    daily = daily_readings(spark, tables_dir)
+    return reports.forecast_skill(scoring.forecast_pairs(daily), scoring.select_actuals(daily))
+
+
 def windspeed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of hourly mean 10 m wind speed."""
     return reports.windspeed_percentiles(forecast_summary(spark, tables_dir))

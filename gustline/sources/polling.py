@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from gustline.columns import MEASURES
 from gustline.sources.tables import read_locations
 
+# Requests that one task sends in turn; a dead service costs it ten seconds each.
+LOCATIONS_PER_TASK = 20
 URL_SETTING = "spark.gustline.forecast.url"
 
 # A fetch function maps a batch of location rows to one response body each.
@@ -107,6 +109,7 @@ def poll_forecasts(locations: DataFrame, fetch: Fetch, tasks: int | None = None)
 
 
 def poll_forecasts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Poll every location registered in ``tables_dir``."""
+    """Poll every location registered in ``tables_dir``; each action on the result polls again."""
     url = spark.conf.get(URL_SETTING, None)
-    return poll_forecasts(read_locations(spark, tables_dir), http_fetch(url))
+    locations = read_locations(spark, tables_dir)
+    return poll_forecasts(locations, http_fetch(url), tasks=-(-locations.count() // LOCATIONS_PER_TASK) or 1)

@@ -56,10 +56,11 @@ def read_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a table's files as a stream.
 
-    The folder is watched for files named like the table, so new files
-    dropped next to it are picked up by later micro-batches.
+    The table is a file or a folder of part files, and may be continued in
+    further ones whose names end in a number, such as ``feed_records-2.parquet``.
+    Later micro-batches pick up new files of either kind.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(os.path.join(tables_dir, f"{name}{{,[0-9]*,[-_.][0-9]*}}.parquet"))

@@ -123,13 +123,14 @@ def _distinct_records(records: DataFrame, retention: str | None) -> DataFrame:
 def distinct_record_rows(spark: SparkSession, tables_dir: str, max_files: int | None = None,
                          retention: str | None = None) -> DataFrame:
     """One row per record position, read as a stream, with the value's size."""
-    records = _distinct_records(record_stream(spark, tables_dir, max_files), retention)
-    return records.select(
+    # Only positions and sizes go through the shuffle, not the values.
+    sized = record_stream(spark, tables_dir, max_files).withColumn("value_bytes", F.octet_length("value")).drop("key", "value")
+    return _distinct_records(sized, retention).select(
         F.col("topic").alias("record_topic"),
         F.col("partition").alias("record_partition"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("record_time"),
-        F.octet_length("value").alias("value_bytes"),
+        "value_bytes",
     )
 
 

@@ -15,24 +15,29 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_by: str, batch_id: int) -> None:
     """Replace the rows of ``keys`` present in ``batch`` inside the table at ``path``."""
     spark = batch.sparkSession
     table = path.rstrip("/")
-    staging = os.path.join(os.path.dirname(table), "_staging", os.path.basename(table), f"batch={batch_id}")
+    # One staging folder per table: each batch replaces what the last one left.
+    staging = os.path.join(os.path.dirname(table), "_staging", os.path.basename(table))
     schema = batch.schema
     # The micro-batch runs once: its rows are staged, then read back.
     batch.write.mode("overwrite").parquet(os.path.join(staging, "updates"))
     updates = spark.read.schema(schema).parquet(os.path.join(staging, "updates"))
     try:
         stored = spark.read.schema(schema).parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         merged = updates  # the first batch creates the table
     else:
-        touched = updates.select(partition_by).distinct()
-        kept = stored.join(touched, partition_by, "left_semi").join(updates.select(*keys), list(keys), "left_anti")
+        # The days of one batch, as values: a join would read every partition.
+        touched = [row[0] for row in updates.select(partition_by).distinct().collect()]
+        kept = stored.where(F.col(partition_by).isin(touched)).join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates)
     # Staged again, because the merge reads the partitions it replaces.
     merged.write.mode("overwrite").parquet(os.path.join(staging, "merged"))

@@ -130,13 +130,13 @@ def test_energy_follows_the_power_curve(spark):
     def expected(v):
         if v is None:
             return None
-        v = v / 3.6
-        if v < t.cut_in_speed or v >= t.cut_out_speed:
+        raw = v / 3.6
+        v = v / 3.6 * (rho / 1.225) ** (1 / 3)
+        if v < t.cut_in_speed or raw >= t.cut_out_speed:
             return 0.0
         if v >= t.rated_speed:
             return t.rated_power_kw
-        p = t.rated_power_kw * (v**3 - t.cut_in_speed**3) / (t.rated_speed**3 - t.cut_in_speed**3)
-        return min(p * rho / 1.225, t.rated_power_kw)
+        return t.rated_power_kw * (v**3 - t.cut_in_speed**3) / (t.rated_speed**3 - t.cut_in_speed**3)
 
     for i, s in enumerate(speeds_kmh):
         want = expected(s)
