@@ -28,6 +28,7 @@ from gustline.llm.common import read_table, store
 SPACE = "▁"  # stands for a space, and for the start of a text
 # A line break belongs to no piece but its own, so it also ends a word.
 WORD = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
+SEGMENT_TASKS = 48
 LONGEST_WORD = 64  # characters; longer words are not worth a dictionary entry
 
 # Joins the adjacent pair whose joint piece has the best score, leftmost first,
@@ -71,7 +72,8 @@ def segment_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """Encode distinct words: ``word`` and ``ids``."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     text = pieces.where("kind = 'text'").select("piece", F.struct("id", "score").alias("edge"))
-    spans = words.select(
+    # Folding is costly for its bytes, so words are spread by number, and grouped where they are.
+    spans = words.repartition(SEGMENT_TASKS, "word").select(
         "word",
         F.explode(
             F.expr(f"""array_distinct(flatten(transform(sequence(1, length(word)), i ->
