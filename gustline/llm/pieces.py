@@ -127,12 +127,27 @@ class Merger:
         return np.array(ids, np.int32).tobytes()
 
 
-def encode_texts(docs: DataFrame, pieces: DataFrame, dictionary: int = 200_000) -> DataFrame:
+def spellings(pieces: list[tuple[int, str, float, str]]) -> list[bytes]:
+    """The bytes that each id stands for; control pieces stand for nothing."""
+    return [
+        bytes([int(piece[1:-1], 16)]) if kind == "byte" else b"" if kind == "control" else piece.replace(SPACE, " ").encode()
+        for _, piece, _, kind in sorted(pieces)
+    ]
+
+
+def spell(ids: np.ndarray, spelled: list[bytes]) -> str:
+    joined = b"".join([spelled[i] for i in ids.tolist()])
+    # The text starts with the space that encoding put there.
+    return joined[joined[:1] == b" " :].decode("utf-8", "replace")
+
+
+def encode_texts(docs: DataFrame, pieces: DataFrame, dictionary: int = 200_000, verify: bool = False) -> DataFrame:
     """Add ``ids``, the piece ids of ``text``, to ``docs``.
 
     At most ``dictionary`` frequent words are encoded beforehand and sent to all
-    tasks. NULL texts get NULL, empty ones an empty list. An input column named
-    ``ids`` is replaced.
+    tasks. NULL texts get NULL, empty ones an empty list. With ``verify``, a
+    column ``decodes`` tells whether the ids give the text again. Input columns
+    named like new ones are replaced.
     """
     spark = docs.sparkSession
     known = segment_words(frequent_words(docs, dictionary), pieces).toArrow()
@@ -140,36 +155,39 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, dictionary: int = 200_000)
         ({w: np.array(i, np.int32).tobytes() for w, i in zip(known["word"].to_pylist(), known["ids"].to_pylist(), strict=True)},
          [tuple(r) for r in pieces.select("id", "piece", "score", "kind").collect()])
     )
-    kept = [c for c in docs.columns if c.lower() != "ids"]
-    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    new = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decodes", T.BooleanType())][: 1 + verify]
+    kept = [c for c in docs.columns if c.lower() not in {f.name for f in new}]
+    schema = T.StructType([docs.schema[c] for c in kept] + new)
     word = re.compile(WORD)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, rows = table.value
-        rare = lru_cache(200_000)(Merger(rows).encode)
+        rare, spelled = lru_cache(50_000)(Merger(rows).encode), spellings(rows)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
+                texts = part.column("text").to_pylist()
                 found = [
                     None if text is None else b"".join([words.get(w) or rare(w) for w in word.findall(SPACE + text.replace(" ", SPACE))]) if text else b""
-                    for text in part.column("text").to_pylist()
+                    for text in texts
                 ]
                 ends = np.cumsum([0, *(len(ids) // 4 if ids else 0 for ids in found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(
                     pa.array(ends, mask=np.array([*(ids is None for ids in found), False])),
                     pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), np.int32)),
                 )
-                yield pa.record_batch([*(part.column(c) for c in kept), ids], [*kept, "ids"])
+                columns = [*(part.column(c) for c in kept), ids]
+                if verify:
+                    again = [i is None or spell(np.frombuffer(i, np.int32), spelled) == t.replace(SPACE, " ") for i, t in zip(found, texts, strict=True)]
+                    columns.append(pa.array(again, pa.bool_()))
+                yield pa.record_batch(columns, schema.names)
 
-    return docs.select(*kept).mapInArrow(encode, schema)
+    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(encode, schema)
 
 
 def decode_ids(rows: DataFrame, pieces: DataFrame, into: str = "decoded") -> DataFrame:
     """Add the text that ``ids`` stand for; control pieces stand for nothing, NULL stays NULL."""
-    spelled = [
-        bytes([int(r.piece[1:-1], 16)]) if r.kind == "byte" else b"" if r.kind == "control" else r.piece.replace(SPACE, " ").encode()
-        for r in pieces.orderBy("id").collect()
-    ]
+    spelled = spellings([tuple(r) for r in pieces.select("id", "piece", "score", "kind").collect()])
     kept = [c for c in rows.columns if c.lower() != into.lower()]
     schema = T.StructType([rows.schema[c] for c in kept] + [T.StructField(into, T.StringType())])
 
@@ -177,11 +195,7 @@ def decode_ids(rows: DataFrame, pieces: DataFrame, into: str = "decoded") -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = []
-                for ids in part.column("ids"):
-                    joined = b"".join([spelled[i] for i in ids.values.to_numpy()]) if ids.is_valid else None
-                    # The text starts with the space that encoding put there.
-                    texts.append(None if joined is None else joined[joined[:1] == b" " :].decode("utf-8", "replace"))
+                texts = [spell(ids.values.to_numpy(), spelled) if ids.is_valid else None for ids in part.column("ids")]
                 yield pa.record_batch([*(part.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, into])
 
     return rows.select(*kept).mapInArrow(decode, schema)
@@ -191,6 +205,5 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
     pieces = piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, pieces), pieces)
-    same = F.col("decoded").eqNullSafe(F.translate("text", SPACE, " "))
-    return decoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), "ids", same.alias("decodes"))
+    encoded = encode_texts(docs, pieces, verify=True)
+    return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), "ids", "decodes")

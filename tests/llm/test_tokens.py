@@ -27,6 +27,7 @@ def test_pieces_equal_the_models_own_and_decode(spark):
         for row in pieces.decode_ids(pieces.encode_texts(docs, table, dictionary), table).collect():
             assert row.ids == (None if row.text is None else model.encode(row.text))
             assert row.decoded == row.text
+        assert all(row.decodes for row in pieces.encode_texts(docs, table, dictionary, verify=True).collect())
 
 
 def test_token_counts_across_blocks(spark, scratch):
