@@ -34,7 +34,7 @@ LENGTH = 50
 ANCHOR = 16
 SEPARATOR = 0xFF  # in no UTF-8 text
 BLOCK = 4 << 20  # bytes of text that are dealt together
-RUN = 1 << 20  # bytes that array code holds at once
+RUN = 1 << 19  # bytes that array code holds at once
 
 
 def anchored(texts: Texts) -> dict[str, np.ndarray]:
@@ -265,7 +265,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     by_block = dealt.groupBy("block")
     keys = by_block.applyInArrow(lambda block: anchor_keys(block, parts), ddl(KEYS))
     shared = keys.groupBy("part").applyInArrow(shared_keys, ddl(SHARED))
-    pieces = by_block.cogroup(shared.groupBy("block")).applyInArrow(lambda a, b: cut_pieces(a, b, blocks), ddl(PIECES))
+    pieces = by_block.cogroup(shared.groupBy("block")).applyInArrow(lambda a, b: cut_pieces(a, b, 2 * blocks), ddl(PIECES))
     spans = pieces.groupBy("part").applyInArrow(lambda part: repeated_spans(part), ddl(SPANS))
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(without_spans, ddl(RESULT))
 
