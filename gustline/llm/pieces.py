@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ SPACE = "▁"  # stands for a space, and for the start of a text
 WORD = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
 SEGMENT_TASKS = 48
 LONGEST_WORD = 64  # characters; longer words are not worth a dictionary entry
+RECENT = 400_000  # rare words that a task remembers
+NEVER = float("inf")
 
 # Joins the adjacent pair whose joint piece has the best score, leftmost first,
 # until no pair forms a piece.
@@ -57,15 +60,31 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, kind string")
 
 
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words between spaces or line breaks, counted part by part."""
+    seen: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+    for batch in batches:
+        for text in batch.column("text"):
+            seen.update((text.as_py() or "").replace("\n", " ").split(" "))
+            if len(seen) > RECENT:
+                yield counted()
+                seen.clear()
+    yield counted()
+
+
 def frequent_words(docs: DataFrame, limit: int) -> DataFrame:
-    """The words that occur more often than a count which at most ``limit`` words exceed."""
-    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    words = docs.where("length(text) > 0").select(F.explode(F.regexp_extract_all(marked, F.lit(f"({WORD})"), F.lit(1))).alias("word"))
-    counted = store(words.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n")), "pieces")
+    """The words after a space that occur more often than a count which at most ``limit`` words exceed."""
+    found = docs.select("text").mapInArrow(count_words, "word string, n bigint").where(F.length("word").between(1, LONGEST_WORD))
+    counted = store(found.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "pieces")
     sizes = counted.groupBy("n").agg(F.count("*").alias("words"))
     running = sizes.withColumn("total", F.sum("words").over(Window.orderBy(F.desc("n"))))
     least = running.where(F.col("total") <= limit).agg(F.min("n")).first()[0]
-    return counted.where(F.lit(False) if least is None else F.col("n") >= least).select("word")
+    often = counted.where(F.lit(False) if least is None else F.col("n") >= least)
+    return often.where(~F.contains("word", F.lit(SPACE))).select(F.concat(F.lit(SPACE), "word").alias("word"))
 
 
 def segment_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -97,34 +116,43 @@ def segment_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-class Merger:
-    """Encodes single words by the same merges."""
+class Words(dict):
+    """Piece ids, as bytes, of each word: those encoded beforehand, and others by the same merges as they come."""
 
-    def __init__(self, pieces: list[tuple[int, str, float, str]]):
-        self.pieces = {piece: (-score, i) for i, piece, score, kind in pieces if kind == "text"}
+    def __init__(self, known: dict[str, bytes], pieces: list[tuple[int, str, float, str]]):
+        super().__init__(known)
+        self.known = known
+        self.costs = {piece: -score for _, piece, score, kind in pieces if kind == "text"}
+        self.ids = {piece: i.to_bytes(4, "little") for i, piece, _, kind in pieces if kind == "text"}
         self.byte = next((i for i, piece, _, _ in pieces if piece == "<0x00>"), None)
         self.unknown = min((i for i, _, _, kind in pieces if kind == "control"), default=0)
 
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > len(self.known) + RECENT:
+            self.clear()
+            self.update(self.known)
+        ids = self[word] = self.encode(word)
+        return ids
+
     def encode(self, word: str) -> bytes:
-        parts, ranks = list(word), self.pieces
-        costs = [ranks.get(a + b, (np.inf,))[0] for a, b in zip(parts, parts[1:])]
-        while costs and (best := min(costs)) < np.inf:
+        cost, parts = self.costs.get, list(word)
+        costs = [cost(a + b, NEVER) for a, b in pairwise(parts)]
+        while costs and (best := min(costs)) < NEVER:
             at = costs.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            joined = parts[at] = parts[at] + parts.pop(at + 1)
             del costs[at]
             if at:
-                costs[at - 1] = ranks.get(parts[at - 1] + parts[at], (np.inf,))[0]
+                costs[at - 1] = cost(parts[at - 1] + joined, NEVER)
             if at < len(costs):
-                costs[at] = ranks.get(parts[at] + parts[at + 1], (np.inf,))[0]
-        ids: list[int] = []
-        for part in parts:
-            if part in ranks:
-                ids.append(ranks[part][1])
-            elif self.byte is None:
-                ids.append(self.unknown)
-            else:
-                ids.extend(self.byte + b for b in part.encode())
-        return np.array(ids, np.int32).tobytes()
+                costs[at] = cost(joined + parts[at + 1], NEVER)
+        try:
+            return b"".join([self.ids[part] for part in parts])
+        except KeyError:
+            return b"".join([self.ids.get(part) or self.spelled(part) for part in parts])
+
+    def spelled(self, part: str) -> bytes:
+        """A character without a piece: its bytes, if the model has pieces for them."""
+        return np.array([self.unknown] if self.byte is None else [self.byte + b for b in part.encode()], "<i4").tobytes()
 
 
 def spellings(pieces: list[tuple[int, str, float, str]]) -> list[bytes]:
@@ -141,7 +169,7 @@ def spell(ids: np.ndarray, spelled: list[bytes]) -> str:
     return joined[joined[:1] == b" " :].decode("utf-8", "replace")
 
 
-def encode_texts(docs: DataFrame, pieces: DataFrame, dictionary: int = 200_000, verify: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, pieces: DataFrame, dictionary: int = 50_000, verify: bool = False) -> DataFrame:
     """Add ``ids``, the piece ids of ``text``, to ``docs``.
 
     At most ``dictionary`` frequent words are encoded beforehand and sent to all
@@ -161,14 +189,14 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, dictionary: int = 200_000,
     word = re.compile(WORD)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, rows = table.value
-        rare, spelled = lru_cache(50_000)(Merger(rows).encode), spellings(rows)
+        known, rows = table.value
+        words, spelled = Words(known, rows), spellings(rows)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = part.column("text").to_pylist()
                 found = [
-                    None if text is None else b"".join([words.get(w) or rare(w) for w in word.findall(SPACE + text.replace(" ", SPACE))]) if text else b""
+                    None if text is None else b"".join([words[w] for w in word.findall(SPACE + text.replace(" ", SPACE))]) if text else b""
                     for text in texts
                 ]
                 ends = np.cumsum([0, *(len(ids) // 4 if ids else 0 for ids in found)]).astype(np.int32)
