@@ -6,7 +6,8 @@
 2. Texts with equal sets form one class, represented by its smallest id, so
    groups of copies of any size cost one row each from here on.
 3. Classes that share a band key are candidates. Each is paired with the
-   smallest id of its bucket, so a bucket gives as many pairs as members.
+   smallest id of its bucket. Those that are not close to it get a new head
+   among themselves, and so on until none is left.
 4. The share of equal packed bits, corrected for chance matches, estimates the
    similarity of a pair. Pairs that are roughly alike form clusters.
 5. Inside a cluster, texts that may reach the threshold by their estimate are
@@ -33,7 +34,7 @@ BITS = 4  # kept of each minimum
 # Estimates this far below the threshold are still confirmed on full sets: four
 # standard errors of the estimate.
 MARGIN = 0.15
-ALIKE = 0.5  # estimate from which a text joins the cluster of its bucket's smallest id
+ALIKE = 0.5  # estimate from which a text joins the cluster of a head of its bucket
 
 MULTIPLIERS = (mix64(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -101,16 +102,69 @@ def packed(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), HASHES * BITS // 8)
 
 
-def likely(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """Keep the pairs ``a``, ``b`` of at least this estimated similarity."""
+def scored(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with their estimated similarity ``alike``."""
 
-    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame.loc[estimate(packed(frame.low_a), packed(frame.low_b)) >= least, ["a", "b"]]
+                yield frame[["a", "b"]].assign(alike=estimate(packed(frame.low_a), packed(frame.low_b)))
 
     sides = [signed.select(F.col("doc_id").alias(side), F.col("low").alias(f"low_{side}")) for side in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(keep, "a bigint, b bigint")
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(score, "a bigint, b bigint, alike double")
+
+
+def bucket_links(ids: np.ndarray, low: np.ndarray, close: float) -> list[tuple[int, int]]:
+    """Links that join the members of one bucket with every head they are like.
+
+    The first member is the head of all; those not ``close`` to it go on to the
+    next. Members that are connected already give no further link.
+    """
+    links, group, at = [], np.arange(len(ids)), np.arange(len(ids))
+    while len(at) > 1:
+        head, at = at[0], at[1:]
+        score = estimate(low[at], low[head])
+        own = group[head]
+        for other in np.unique(group[at[score >= ALIKE]]):
+            if other != own:
+                links.append((int(ids[own]), int(ids[other])))
+                group[group == other] = own
+        at = at[score < close]
+    return links
+
+
+def alike_links(heads: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that bring all texts of a bucket together that may reach the threshold.
+
+    The share of unequal minima is a distance. Of two texts that may reach the
+    threshold, one is thus at least ALIKE to every head that the other is close to.
+    """
+    close = ALIKE + 1 - (threshold - MARGIN)
+    keyed = heads.select(F.explode("bands").alias("key"), F.col("doc_id").alias("b"))
+    buckets = keyed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1")
+    pairs = keyed.join(buckets, "key").where("a <> b")
+    first = store(scored(pairs.select("a", "b").distinct(), heads), "near_duplicates")
+
+    def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for members in batch.column("members"):
+                rows = members.values
+                low = np.frombuffer(b"".join(rows.field("low").to_pylist()), np.uint8).reshape(len(rows), -1)
+                links += bucket_links(rows.field("b").to_numpy(), low, close)
+            yield pa.record_batch([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+    rest = (
+        pairs.where("n > 2")
+        .join(first.where(F.col("alike") >= close), ["a", "b"], "left_anti")
+        .select("key", "b")
+        .join(heads.select(F.col("doc_id").alias("b"), "low"), "b")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("b", "low"))).alias("members"))
+        .where(F.size("members") > 1)
+        .select("members")
+    )
+    return first.where(F.col("alike") >= ALIKE).select("a", "b").union(rest.mapInArrow(further, "a bigint, b bigint"))
 
 
 def link_members(cluster: pa.Table, words: int, threshold: float) -> pa.Table:
@@ -155,10 +209,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     member = signed.where("n_shingles > 0").join(classes, equal).select("doc_id", "head")
     heads = signed.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
 
-    keyed = heads.select(F.explode("bands").alias("key"), F.col("doc_id").alias("b"))
-    buckets = keyed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = keyed.join(buckets, "key").where("a <> b").select("a", "b").distinct()
-    clusters = components(likely(pairs, heads, ALIKE), "near_duplicates").withColumnRenamed("id", "doc_id")
+    clusters = components(alike_links(heads, threshold), "near_duplicates").withColumnRenamed("id", "doc_id")
     found = (
         clusters.join(heads.select("doc_id", "low"), "doc_id")
         .join(docs.select("doc_id", "text"), "doc_id")

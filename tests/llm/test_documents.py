@@ -73,6 +73,18 @@ def test_near_duplicate_components_equal_brute_force(docs, texts):
         assert got == {i: (len(sets[i]), parent[i]) for i in range(len(texts))}
 
 
+def test_near_duplicates_meet_among_partly_similar_texts(spark):
+    # Texts made up for the test: all hold passages from a common stock.
+    rng = random.Random(1)
+    passage = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(12))
+    stock = [passage() for _ in range(10)]
+    rows = [" ".join([*rng.sample(stock, 6), *(passage() for _ in range(5))]) for _ in range(400)]
+    rows += [" ".join([*stock, passage()]) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, words=1).collect()}
+    assert got[400] == got[401] == 400
+
+
 def test_repeated_lines_go_from_later_documents(spark):
     # Lines made up for the test.
     rows = [
