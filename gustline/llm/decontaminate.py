@@ -7,7 +7,8 @@ and each term's largest weight in a block bounds what it can add there. A
 passage is scored against a block only if its bounds reach the threshold
 (block-max WAND); windows are bounded all at once with running sums. Items that
 score high enough are verified: most of the item's word shingles, and of the
-words of its answer (its last part), must be in the passage.
+words of its answer (its last part), must be in the passage. Other text may
+touch an item without a space, so its outer words may be parts of longer ones.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.common import parts_for, read_table, text_bytes
-from gustline.llm.words import Texts, Words, shingle_sets, text_runs, words_of
+from gustline.llm.words import LOWER, Texts, Words, shingle_sets, text_runs, words_of
 
 SHINGLE = 5
 ITEMS_PER_BLOCK = 8
@@ -43,22 +44,26 @@ class Index:
     needed: np.ndarray  # threshold of each item, as a share of its own score
     shingles: list[np.ndarray]
     answers: list[np.ndarray]
+    outer: list[tuple[np.ndarray, bytes, bytes]]  # hashes of all words; first and last word in lower case
 
 
 def build_index(ids: np.ndarray, texts: list[str], share: float) -> Index | None:
     """Index the items that have at least SHINGLE words."""
     batch = pa.record_batch([pa.array(texts, pa.string())], ["text"])
-    hashes, shingles = [], []
+    hashes, shingles, outer = [], [], []
     for run in text_runs(batch, "text"):
         words = words_of(run)
         sets, first = shingle_sets(words, SHINGLE)
         for i in range(run.last - run.first):
             hashes.append(words.hashes[words.first[i] : words.first[i + 1]])
             shingles.append(sets[first[i] : first[i + 1]])
+            own = slice(words.first[i], words.first[i + 1])
+            ends = [LOWER[run.data[a:b]].tobytes() for a, b in zip(words.starts[own], words.ends[own], strict=True)]
+            outer.append((words.hashes[own], ends[0], ends[-1]) if ends else None)
     usable = [i for i, h in enumerate(hashes) if len(h) >= SHINGLE]
     if not usable:
         return None
-    hashes, shingles = [hashes[i] for i in usable], [shingles[i] for i in usable]
+    hashes, shingles, outer = ([of[i] for i in usable] for of in (hashes, shingles, outer))
     lengths = np.array([len(h) for h in hashes])
     owner = np.repeat(np.arange(len(usable)), lengths)
     terms, term = np.unique(np.concatenate(hashes), return_inverse=True)
@@ -69,16 +74,39 @@ def build_index(ids: np.ndarray, texts: list[str], share: float) -> Index | None
     weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / lengths.mean()))
     weight /= np.bincount(item, weight)[item]
     # A passage with ``share`` of an item's shingles lacks at most one word for
-    # each shingle it lacks; the threshold is what is left without the heaviest.
+    # each shingle it lacks, and the outer two if other text touches them; the
+    # threshold is what is left without these and the heaviest.
     needed = np.empty(len(usable))
-    for i, own in enumerate(np.split(weight[np.argsort(item, kind="stable")], np.cumsum(np.bincount(item))[:-1])):
+    order, ends = np.argsort(item, kind="stable"), np.cumsum(np.bincount(item))[:-1]
+    for i, (own, held_terms) in enumerate(zip(np.split(weight[order], ends), np.split(terms[term[order]], ends), strict=True)):
+        inner = np.sort(own[np.isin(held_terms, hashes[i][1:-1])])
         lacking = int((1 - share) * len(shingles[i]) + 1e-9)
-        needed[i] = max(1 - np.sort(own)[::-1][:lacking].sum(), 0.05)
+        needed[i] = max(inner[: len(inner) - lacking].sum(), 1e-9)
     weight /= needed[item]
     bounds = np.zeros((len(usable) // ITEMS_PER_BLOCK + 1, len(terms)))
     np.maximum.at(bounds, (item // ITEMS_PER_BLOCK, term), weight)
     answers = [np.unique(h[-max(1, len(h) // 4) :]) for h in hashes]
-    return Index(ids[usable], terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight, bounds, int(lengths.max()), needed, shingles, answers)
+    return Index(ids[usable], terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight, bounds, int(lengths.max()), needed, shingles, answers, outer)
+
+
+def freed(span: np.ndarray, texts: Texts, words: Words, begin: int, outer: tuple[np.ndarray, bytes, bytes]) -> np.ndarray:
+    """Word hashes of a passage, with an item's outer words freed from text that touches them.
+
+    A word that ends with the item's first word counts as it if the item's
+    second word follows; likewise at the item's end.
+    """
+    hashes, first, last = outer
+    span = span.copy()
+    inner = span.copy()
+    for k in np.flatnonzero(inner[1:] == hashes[1]):
+        end = words.ends[begin + k]
+        if LOWER[texts.data[max(end - len(first), words.starts[begin + k]) : end]].tobytes() == first:
+            span[k] = hashes[0]
+    for k in np.flatnonzero(inner[:-1] == hashes[-2]) + 1:
+        start = words.starts[begin + k]
+        if LOWER[texts.data[start : min(start + len(last), words.ends[begin + k])]].tobytes() == last:
+            span[k] = hashes[-1]
+    return span
 
 
 def search(index: Index, texts: Texts, words: Words, share: float) -> Iterator[tuple[int, int, float, float]]:
@@ -111,7 +139,8 @@ def search(index: Index, texts: Texts, words: Words, share: float) -> Iterator[t
             rows = rows[index.items[rows] // ITEMS_PER_BLOCK == block]
             scores = np.bincount(index.items[rows], index.weights[rows])
             for item in np.flatnonzero(scores >= 1 - 1e-6):
-                span = Words(words.hashes[begin[w] : end[w]], words.starts[:0], words.ends[:0], np.array([0, end[w] - begin[w]]))
+                hashes = freed(words.hashes[begin[w] : end[w]], texts, words, begin[w], index.outer[item])
+                span = Words(hashes, words.starts[:0], words.ends[:0], np.array([0, end[w] - begin[w]]))
                 inside = np.isin(index.shingles[item], shingle_sets(span, SHINGLE)[0]).mean()
                 if inside >= share and np.isin(index.answers[item], span.hashes).mean() >= share:
                     yield int(text[w]), int(item), float(scores[item] * index.needed[item]), float(inside)

@@ -123,6 +123,15 @@ def test_benchmark_items_are_found_with_small_edits(spark, texts):
     assert (500, 0) in got and got == want
 
 
+def test_benchmark_items_are_found_when_other_text_touches_them(spark):
+    # Items and documents made up for the test.
+    items = [(1, "Which river flows through Vienna? the Danube"), (2, "one two three four five"), (3, "name " * 3 + "the largest of all known moons Ganymede")]
+    rows = [(10 * i + k, f"some text {before}{item}{after} and more") for i, item in items for k, (before, after) in enumerate([("", "%%%"), ("xy", ""), ("##", "next")])]
+    rows.append((99, "one two three fourfive and which river flows through Vienna? the Rhine"))
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10 * i + k, i) for i, _ in items for k in range(3)}
+
+
 def test_shards_are_balanced_and_gapless(spark, docs):
     sized = docs.withColumn("size", F.length("text"))
     rows = sharding.assign_shards(sized, ["doc_id"], "size", 4).select("doc_id", "size", "shard", "slot").collect()
