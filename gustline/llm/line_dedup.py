@@ -1,11 +1,11 @@
 """Removal of lines that an earlier document already holds, by pairwise alignment.
 
-Documents that share a rare line are compared: each with the earliest document
-that holds the line. The lines of both are aligned by patience diff, and the
-common blocks are deleted from the later one. A line that very many documents
-hold says little about which of them belong together, so its later copies are
-deleted without an alignment; this also keeps the number of comparisons in
-proportion to the text.
+Documents are compared if they share a long line, or a run of short lines that
+is long enough together: each first with the earliest document that holds it.
+The lines of both are aligned by patience diff, and the common blocks are
+deleted from the later one. What an alignment leaves standing, because the
+order differs or a line occurs more often, is compared with the further holders
+in turn, twice as many each time, until it is gone or none is left.
 """
 
 from __future__ import annotations
@@ -14,11 +14,16 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.common import read_table, store
+from gustline.llm.common import mix64, read_table, store
+from gustline.llm.words import powers
+
+SPREAD = 64  # tasks that comparisons with one document may be dealt to
 
 
 def longest_rise(values: list[int]) -> list[int]:
@@ -42,8 +47,8 @@ def longest_rise(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def common_blocks(old: list[int], new: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: the runs ``start, end`` of ``new`` that align with equal lines of ``old``.
+def anchored_blocks(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
+    """One level of a patience diff: start in ``old``, start in ``new`` and length of equal runs.
 
     Lines that occur once in both texts are matched in order; matches then grow
     up and down over equal neighbours.
@@ -59,24 +64,79 @@ def common_blocks(old: list[int], new: list[int]) -> list[tuple[int, int]]:
                 seen.add(line)
                 anchors.append((first[line], j))
     anchors = [anchors[i] for i in longest_rise([a for a, _ in anchors])]
-    blocks: list[tuple[int, int]] = []
+    blocks: list[tuple[int, int, int]] = []
     low_old = low_new = 0
-    for i, (a, b) in enumerate(anchors):
-        if b < low_new:  # inside the block before
+    for a, b in anchors:
+        if a < low_old or b < low_new:  # inside the block before
             continue
-        top_old, top_new = anchors[i + 1] if i + 1 < len(anchors) else (len(old), len(new))
         start, end = 0, 1
         while a - start > low_old and b - start > low_new and old[a - start - 1] == new[b - start - 1]:
             start += 1
         while a + end < len(old) and b + end < len(new) and old[a + end] == new[b + end]:
             end += 1
-        low_old, low_new = max(a + end, low_old), b + end
-        blocks.append((b - start, b + end))
+        low_old, low_new = a + end, b + end
+        blocks.append((a - start, b - start, start + end))
     return blocks
 
 
-def aligned_lines(pairs: DataFrame, min_chars: int) -> DataFrame:
-    """Positions of lines of the later document in blocks of at least ``min_chars`` characters."""
+def common_blocks(old: list[int], new: list[int]) -> list[tuple[int, int]]:
+    """Patience diff: the runs ``start, end`` of ``new`` that align with equal lines of ``old``.
+
+    The gaps between blocks are aligned again, as lines may be unique there.
+    """
+    blocks: list[tuple[int, int]] = []
+    gaps = [(0, len(old), 0, len(new))]
+    while gaps:
+        low_old, top_old, low_new, top_new = gaps.pop()
+        if low_old == top_old or low_new == top_new:
+            continue
+        found = anchored_blocks(old[low_old:top_old], new[low_new:top_new])
+        at_old, at_new = low_old, low_new
+        for a, b, size in found:
+            gaps.append((at_old, low_old + a, at_new, low_new + b))
+            at_old, at_new = low_old + a + size, low_new + b + size
+            blocks.append((at_new - size, at_new))
+        if found:
+            gaps.append((at_old, top_old, at_new, top_new))
+    return sorted(blocks)
+
+
+def line_runs(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """Lines of at least ``min_chars`` characters, and the shortest runs of shorter ones that reach it together.
+
+    Columns are ``doc_id``, ``key`` (a hash of the lines), and the positions
+    ``start`` and ``end``. A run begins at every line that is not empty, so any
+    block of that size has one in common with its copy.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch.column("lines").value_lengths().to_numpy()
+            first = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+            lines = batch.column("lines").flatten().to_numpy().view(np.uint64)
+            sizes = batch.column("sizes").flatten().to_numpy().astype(np.int64)
+            chars = np.concatenate(([0], np.cumsum(sizes)))
+            long = np.concatenate(([0], np.cumsum(sizes >= min_chars)))
+            start = np.flatnonzero(sizes > 0)
+            doc = np.repeat(np.arange(len(counts)), counts)[start]
+            end = np.searchsorted(chars, chars[start] + min_chars)
+            whole = end <= first[doc + 1]
+            start, end, doc = start[whole], end[whole], doc[whole]
+            alone = (end == start + 1) | (long[end] == long[start])
+            start, end, doc = start[alone], end[alone], doc[alone]
+            up, down = powers(max(20, len(lines).bit_length()))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(lines) * up[: len(lines)])))
+            keys = mix64((sums[end] - sums[start]) * down[start])
+            yield pa.record_batch(
+                [batch.column("doc_id").take(pa.array(doc)), pa.array(keys.view(np.int64)), pa.array(start - first[doc]), pa.array(end - first[doc])],
+                ["doc_id", "key", "start", "end"],
+            )
+
+    return hashed.mapInArrow(cut, "doc_id bigint, key bigint, start bigint, end bigint")
+
+
+def aligned_lines(pairs: DataFrame, hashed: DataFrame, min_chars: int) -> DataFrame:
+    """Positions of lines of ``doc_id`` in blocks of at least ``min_chars`` characters that align with ``partner``."""
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -87,15 +147,45 @@ def aligned_lines(pairs: DataFrame, min_chars: int) -> DataFrame:
                         rows.extend((doc, at) for at in range(start, end))
             yield pd.DataFrame(rows, columns=["doc_id", "at"], dtype="int64")
 
-    return pairs.mapInPandas(align, "doc_id bigint, at bigint")
-
-
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 20, rare: int = 100) -> DataFrame:
+    # Very many documents may have the same partner.
+    dealt = pairs.withColumn("part", F.pmod("doc_id", F.lit(SPREAD)))
+    partners = dealt.select("partner", "part").distinct().join(hashed.select(F.col("doc_id").alias("partner"), F.col("lines").alias("old")), "partner")
+    both = dealt.join(partners, ["partner", "part"]).join(hashed, "doc_id").select("doc_id", "old", "lines", "sizes")
+    return both.mapInPandas(align, "doc_id bigint, at bigint")
+
+
+def still_standing(runs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The runs of which at least one line is not ``gone``."""
+    each = runs.select("doc_id", "key", "start", "end", F.explode(F.sequence("start", F.col("end") - 1)).alias("at"))
+    return each.join(gone, ["doc_id", "at"], "left_anti").select("doc_id", "key", "start", "end").distinct()
+
+
+def repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """Positions ``at`` of the lines of each document that align with an earlier one."""
+    runs = line_runs(hashed, min_chars)
+    owned = runs.groupBy("key").agg(F.min("doc_id").alias("partner"), F.max("doc_id").alias("last")).where("partner < last")
+    later = store(runs.join(owned.drop("last"), "key").where("doc_id > partner"), "line_dedup")
+    gone = store(aligned_lines(later.select("doc_id", "partner").distinct(), hashed, min_chars), "line_dedup")
+    standing = store(still_standing(later, gone), "line_dedup")
+    if standing.isEmpty():
+        return gone
+    further = later.join(standing.select("key").distinct(), "key", "left_semi").select("key", F.col("doc_id").alias("partner")).distinct()
+    ranked = store(further.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("partner"))), "line_dedup")
+    rank = 1
+    while True:
+        turn = ranked.where(F.col("rank").between(rank, 2 * rank - 1))
+        pairs = store(standing.join(turn, "key").where("partner < doc_id").select("doc_id", "partner").distinct(), "line_dedup")
+        if pairs.isEmpty():
+            return gone
+        gone = gone.union(store(aligned_lines(pairs, hashed, min_chars), "line_dedup"))
+        standing = store(still_standing(standing, gone), "line_dedup")
+        rank *= 2
+
+
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """``docs`` with ``text`` lacking repeated blocks, and ``n_lines`` and ``removed_lines`` (both counts).
 
-    Only lines of at least ``min_chars`` characters bring documents together,
-    and only blocks of that size are deleted. A line is rare if at most ``rare``
-    documents hold it. NULL texts stay NULL with 0 lines, rows with a NULL id stay
+    Only blocks of at least ``min_chars`` characters are deleted. NULL texts stay NULL with 0 lines, rows with a NULL id stay
     as they are. Input columns named ``n_lines`` or ``removed_lines`` are replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "removed_lines")]
@@ -108,27 +198,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 20, rare: int = 100)
         ),
         "line_dedup",
     )
-    each = hashed.select("doc_id", F.inline(F.arrays_zip("lines", "sizes"))).where(F.col("sizes") >= min_chars)
-    owned = each.groupBy("lines").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = each.select("doc_id", "lines").distinct().join(owned, "lines").where("doc_id > first")
-
-    pairs = (
-        later.where(F.col("n") <= rare)
-        .select("doc_id", "first")
-        .distinct()
-        .join(hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("old")), "first")
-        .join(hashed, "doc_id")
-    )
-    common = (
-        later.where(F.col("n") > rare)
-        .groupBy("doc_id")
-        .agg(F.collect_list("lines").alias("common"))
-        .join(hashed, "doc_id")
-        .select("doc_id", F.posexplode("lines").alias("at", "line"), "common")
-        .where(F.array_contains("common", F.col("line")))
-        .select("doc_id", F.col("at").cast("bigint"))
-    )
-    gone = aligned_lines(pairs, min_chars).union(common).groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
+    gone = repeated_lines(hashed, min_chars).groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
     left = F.filter(lines, lambda line, at: ~F.array_contains("gone", at.cast("bigint")))
     return (
         docs.select(F.struct(*kept).alias("row"), F.col("doc_id").alias("own_id"))

@@ -95,19 +95,37 @@ def test_repeated_lines_go_from_later_documents(spark):
         (5, ""),
         (None, "a first line of some length"),
     ]
-    for rare in (100, 1):
-        found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), rare=rare)
+    # The same documents give the same texts among many others that hold a line of theirs.
+    for more in (0, 150):
+        others = [(10 + i, f"a first line of some length\n{i}") for i in range(more)]
+        found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows + others, "doc_id long, text string"))
         got = {r.doc_id: (r.text, r.n_lines, r.removed_lines) for r in found.collect()}
         assert got[1] == (rows[0][1], 3, 0)
         assert got[2] == ("new\nshort", 4, 2)
         assert got[3][0] == "short"
         assert got[4] == (None, 0, 0) and got[5] == ("", 1, 0) and got[None][0] == rows[5][1]
+        assert all(got[10 + i][0] == str(i) for i in range(more))
+
+
+def test_lines_are_compared_with_every_earlier_holder(spark):
+    # Lines made up for the test.
+    a, b = "a line that is long enough", "another line of such a length"
+    poem = "\n".join(f"verse {i}" for i in range(9))
+    rows = [(1, f"{a}\n{b}"), (2, f"{b}\n{a}"), (3, f"{b}\n{a}"), (4, f"x\n{poem}"), (5, f"{poem}\ny")]
+    for more in (0, 150):  # also if very many documents hold a line
+        others = [(10 + i, a) for i in range(more)]
+        found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows + others, "doc_id long, text string"))
+        got = {r.doc_id: (r.text, r.removed_lines) for r in found.collect()}
+        assert got[1][1] == 0 and got[2][1] == 1 and got[3] == ("", 2)
+        assert got[4][1] == 0 and got[5] == ("y", 9)
 
 
 def test_patience_blocks():
     assert line_dedup.common_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 3), (4, 5)]
     assert line_dedup.common_blocks([1, 1], [1, 1, 1]) == [(0, 2)]
     assert line_dedup.common_blocks([1], [2]) == []
+    # 5 occurs twice in both texts, but once on each side of 1.
+    assert line_dedup.common_blocks([5, 2, 1, 3, 5], [5, 8, 1, 9, 5]) == [(0, 1), (2, 3), (4, 5)]
 
 
 def test_benchmark_items_are_found_with_small_edits(spark, texts):
