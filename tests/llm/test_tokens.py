@@ -45,6 +45,34 @@ def test_token_counts_across_blocks(spark, scratch):
         assert got == want, block
 
 
+def test_token_files_are_read_in_ranges(spark, scratch):
+    # Token ids made up for the test; many hold a byte of the end id, so its bytes also lie across tokens.
+    rng = np.random.default_rng(2)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20001")
+    try:
+        for end in (50256, 0, 0x0100):
+            low, high = end % 256, end // 256
+            folder = os.path.join(scratch, str(end))
+            os.mkdir(folder)
+            want = {}
+            for name in ("a", "b"):
+                tokens = rng.choice([end, low * 256 + high, low * 257, high * 257, low * 256 + 7, 7 * 256 + high, 1799], 30_000).astype("<u2")
+                if name == "b":  # begins like marked UTF-8
+                    tokens[:2] = 0xBBEF, 0x07BF
+                tokens.tofile(os.path.join(folder, name))
+                at = np.flatnonzero(np.append(tokens, end) == end)
+                counts = np.diff(at, prepend=-1) - 1
+                want[name] = list(enumerate((counts if tokens[-1] != end else counts[:-1]).tolist()))
+            got: dict[str, list] = {}
+            found = token_counts.token_counts(spark, folder, end, 1000)
+            for row in found.orderBy("file", "document").collect():
+                got.setdefault(os.path.basename(row.file), []).append((row.document, row.n_tokens))
+            assert got == want, end
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(900, 16))
