@@ -28,7 +28,7 @@ FOLD = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x
 
 SLICE = 1 << 20  # bytes of a text split into terms at once
 HELD = 1 << 18  # terms counted before a task passes its counts on
-BLOCK = 1024  # terms in one bitmap
+BLOCK = 64  # terms in one bitmap
 PART_ROWS = 1 << 17  # counts whose bitmaps one task compares, about
 CELLS = 1 << 21  # pairs of bitmaps compared at once
 
@@ -94,32 +94,21 @@ def bitmap_distances(rows: pd.DataFrame) -> pd.DataFrame:
     })
     totals = np.zeros((len(sources), len(sources)), np.int64)
     for block, found in held.groupby("block"):
-        level, first = np.unique(found[["group", "n"]].to_numpy(), axis=0, return_inverse=True)
-        bitmaps = np.zeros((len(level), BLOCK // 64), np.uint64)
-        bit = found.bit.to_numpy()
-        np.bitwise_or.at(bitmaps, (first.ravel(), bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
-        shares = np.zeros(len(level), np.int64)
-        shares[first.ravel()] = found.share.to_numpy()
-
-        used = np.zeros((len(sources), BLOCK // 64), np.uint64)
-        np.bitwise_or.at(used, level[:, 0], bitmaps)
-        size = min(BLOCK, len(names) - block * BLOCK)
-        every = np.packbits(np.arange(BLOCK) < size, bitorder="little").view(np.uint64)
+        level, at = np.unique(found[["group", "n"]].to_numpy(), axis=0, return_inverse=True)
+        bitmap, share = np.zeros(len(level), np.uint64), np.zeros(len(level), np.int64)
+        np.bitwise_or.at(bitmap, at.ravel(), np.uint64(1) << found.bit.to_numpy(np.uint64))
+        share[at.ravel()] = found.share
+        lacking = np.full(len(sources), (1 << min(BLOCK, len(names) - block * BLOCK)) - 1, np.uint64)
+        np.bitwise_xor.at(lacking, level[:, 0], bitmap)
+
+        bitmap, share = np.concatenate((bitmap, lacking)), np.concatenate((share, absent.share))
         group = np.concatenate((level[:, 0], np.arange(len(sources))))
-        order = np.argsort(group, kind="stable")
-        group = group[order]
-        bitmaps = np.concatenate((bitmaps, every & ~used))[order]
-        shares = np.concatenate((shares, absent.share.to_numpy(np.int64)))[order]
-
-        starts = np.searchsorted(group, np.arange(len(sources)))
         step = max(1, CELLS // len(group))
         for low in range(0, len(group), step):
-            some = slice(low, low + step)
-            joint = np.zeros((len(group[some]), len(group)), np.int64)
-            for word in range(BLOCK // 64):
-                joint += np.bitwise_count(bitmaps[some, word, None] & bitmaps[None, :, word])
-            p, q = shares[some, None], shares[None, :]
-            np.add.at(totals, group[some], np.add.reduceat(joint * ((p - q) ** 2 // (p + q)), starts, axis=1))
+            joint = bitmap[low : low + step, None] & bitmap
+            a, b = np.nonzero(joint)
+            p, q = share[a + low], share[b]
+            np.add.at(totals, (group[a + low], group[b]), np.bitwise_count(joint[a, b]) * ((p - q) ** 2 // (p + q)))
     one, other = np.nonzero(~np.eye(len(sources), dtype=bool))
     return pd.DataFrame({"lang": rows.lang.iloc[0], "source": sources[one], "item": sources[other], "value": totals[one, other]})
 
