@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job: a function of ``(spark, tables_dir)`` returning its result."""
-    from gustline.plans import build, from_tables
+    from gustline.plans import backfill, build, from_tables
     from gustline.sources import polling
-    from gustline.streaming import fan_out, jobs
+    from gustline.streaming import fan_out, jobs, readmission
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (from_tables, build, polling, fan_out, jobs):
+    for module in (from_tables, backfill, build, polling, fan_out, jobs, readmission):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

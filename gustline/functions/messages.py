@@ -19,6 +19,10 @@ from gustline.columns import MEASURES, TIME_AXIS
 
 _SERIES = (TIME_AXIS, *MEASURES)
 
+# What follows a JSON value to show where it ends, and the length of the array that this makes.
+AFTER = ",null,null,null]"
+ELEMENTS = 4
+
 METADATA_SCHEMA = T.StructType(
     [
         T.StructField("CreateTime", T.LongType()),
@@ -58,12 +62,13 @@ def content_schema(hourly_as_map: bool = False) -> T.StructType:
 def only_value(text: Column | str, kind: T.DataType) -> Column:
     """Parse text that holds one JSON value and nothing after it; NULL otherwise.
 
-    The parser stops after a complete value, so the text is read as the only
-    element of an array: anything that follows breaks the array or adds to it.
+    The parser stops after a complete value, so the text is read as the first
+    element of an array with ``AFTER`` behind it. Anything else that follows
+    the value ends the array early, adds to it or breaks it.
     """
     col = F.col(text) if isinstance(text, str) else text
-    values = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(kind))
-    return F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), 0)[0]
+    values = F.from_json(F.concat(F.lit("["), col, F.lit(AFTER)), T.ArrayType(kind))
+    return F.get(F.filter(F.array(values), lambda v: F.size(v) == ELEMENTS), 0)[0]
 
 
 def parse_metadata(col: Column | str = "record_metadata") -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gustline.functions.messages import AFTER, ELEMENTS
+
 RESPONSE_FIELDS: tuple[tuple[str, str], ...] = (
     ("latitude", "double"),
     ("longitude", "double"),
@@ -36,12 +38,11 @@ def parse_value(value: Column | str = "value") -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    # Read as the only element of an array, so that text after the value is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    only = F.transform(
-        F.array(wrapped),
-        lambda w: F.when(F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "variant")),
-    )
+    # Only if nothing follows the value does the array around it end where it should.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(AFTER)))
+    element = lambda w, i: F.try_variant_get(w, f"$[{i}]", "variant")
+    whole = lambda w: element(w, ELEMENTS - 1).isNotNull() & element(w, ELEMENTS).isNull()
+    only = F.transform(F.array(wrapped), lambda w: F.when(whole(w), element(w, 0)))
     return F.when(F.is_valid_utf8(text), only[0])
 
 

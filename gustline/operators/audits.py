@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from gustline.columns import ANCHOR, MEASURES, TIME_AXIS
 from gustline.functions.days import utc_day
 from gustline.functions.messages import number_array, parse_content, parse_metadata, time_tokens
+from gustline.functions.records import parse_value
 from gustline.functions.reshape import stack_columns
 
+# Texts, kept as they are, or whole numbers written with ".0".
+WHOLE_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)\.0(?=[,}\]]|$)'
+
 
 def landing_not_null(raw: DataFrame, columns: tuple[str, ...] = ("record_metadata", "record_content")) -> DataFrame:
     """Count landing rows whose checked column is SQL NULL, one row per column.
@@ -32,12 +36,12 @@ def redelivered_messages(raw: DataFrame) -> DataFrame:
     """Merged-topic positions delivered more than once.
 
     Contents are compared as parsed JSON: each is re-serialised in a
-    canonical form (sorted keys, normalised numbers) and only its SHA-256
-    digest is shuffled. Text that is not JSON is compared as written, and a
+    canonical form (sorted keys, ``1``, ``1.0`` and ``1e0`` alike) and only its
+    SHA-256 digest is shuffled. Text that is not JSON is compared as written, and a
     NULL content counts as one value.
     """
     m = parse_metadata(F.col("record_metadata"))
-    canonical = F.to_json(F.try_parse_json("record_content"))
+    canonical = F.regexp_replace(F.to_json(parse_value("record_content")), WHOLE_NUMBER, "$1$2")
     digest = F.coalesce(
         F.concat(F.lit("j"), F.sha2(canonical, 256)),
         F.concat(F.lit("t"), F.sha2(F.col("record_content"), 256)),
@@ -101,7 +105,8 @@ def series_length_audit(raw: DataFrame) -> DataFrame:
     as an array; the time axis is split as text and never malformed.
     """
     series = (TIME_AXIS, *MEASURES)
-    parsed = raw.where(F.json_object_keys("record_content").isNotNull()).select(
+    is_object = F.try_variant_get(parse_value("record_content"), "$", "map<string,variant>").isNotNull()
+    parsed = raw.where(is_object).select(
         parse_content(F.col("record_content"), hourly_as_map=True)["hourly"].alias("h")
     )
     arrays = parsed.select(

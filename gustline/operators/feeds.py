@@ -30,7 +30,7 @@ from gustline.functions.records import (
 RECORD_COLUMNS = ("record_topic", "record_partition", "record_offset", "record_time")
 
 
-def _record_columns() -> list[Column]:
+def record_columns() -> list[Column]:
     return [
         F.col("topic").alias("record_topic"),
         F.col("partition").alias("record_partition"),
@@ -60,7 +60,7 @@ def decode_topic(records: DataFrame) -> DataFrame:
     JSON holding an ``hourly`` object. ``hourly_units`` and ``hourly`` map
     each key to the JSON text of its value.
     """
-    docs = with_document(records).select(*_record_columns(), "doc")
+    docs = with_document(records).select(*record_columns(), "doc")
     ok = is_response(F.col("doc"))
     fields = [F.when(ok, response_field(F.col("doc"), n, t)).alias(n) for n, t in RESPONSE_FIELDS]
     return docs.select(
@@ -72,16 +72,25 @@ def decode_topic(records: DataFrame) -> DataFrame:
     )
 
 
+def tag_topics(records: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``location_id``, the location that owns the record's topic, or NULL."""
+    return records.join(topic_owners(locations), "topic", "left")
+
+
+def judge_records(tagged: DataFrame) -> DataFrame:
+    """Add ``doc``, the parsed value, and ``reason``, why a tagged record is rejected."""
+    return with_document(tagged).withColumn(
+        "reason", rejection_reason(F.col("value"), F.col("doc"), F.col("location_id").isNotNull())
+    )
+
+
 def classify_records(records: DataFrame, locations: DataFrame) -> DataFrame:
     """Tag records with their topic's location, parsed value and rejection reason.
 
     Adds ``location_id`` (NULL for unregistered topics), ``doc`` (the parsed
     value) and ``reason`` (NULL for accepted records).
     """
-    tagged = records.join(topic_owners(locations), "topic", "left")
-    return with_document(tagged).withColumn(
-        "reason", rejection_reason(F.col("value"), F.col("doc"), F.col("location_id").isNotNull())
-    )
+    return judge_records(tag_topics(records, locations))
 
 
 def accepted_records(records: DataFrame, locations: DataFrame) -> DataFrame:
@@ -93,7 +102,7 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Rejected records of ``classify_records`` in the quarantine's shape."""
     rejected = classified.where(F.col("reason").isNotNull())
     return rejected.select(
-        *_record_columns(),
+        *record_columns(),
         "reason",
         F.when(F.col("value").isNotNull(), value_text(F.col("value"))).alias("value_text"),
     )
@@ -139,7 +148,7 @@ def merged_messages(accepted: DataFrame) -> DataFrame:
     doc = F.col("doc")
     return accepted.select(
         "location_id",
-        *_record_columns(),
+        *record_columns(),
         F.date_format(utc_wall_clock(F.col("timestamp")), "yyyy-MM-dd HH:mm:ss.SSS").alias("api_time_formatted"),
         *site_fields(doc),
         json_text_map(object_field(doc, "hourly_units")).alias("hourly_units"),

@@ -48,6 +48,15 @@ def with_issue_day(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("issue_day", utc_day(F.col("issued_ms")))
 
 
+def latest_reading() -> Column:
+    """An hourly reading as a struct that is greatest for the latest poll; ties as in ``daily_readings``."""
+    return F.struct(
+        F.col("issued_at").alias("_rank_issued_at"),
+        (-F.col("hour_index")).alias("_rank_position"),
+        *[F.col(c) for c in HOURLY_COLUMNS],
+    )
+
+
 def daily_readings(hourly: DataFrame) -> DataFrame:
     """Keep, per location, issue day and valid hour, the latest poll's reading.
 
@@ -57,15 +66,10 @@ def daily_readings(hourly: DataFrame) -> DataFrame:
     row that is greatest column by column (NULL lowest), which makes
     identical redeliveries collapse to one row.
     """
-    rank = F.struct(
-        F.col("issued_at").alias("_rank_issued_at"),
-        (-F.col("hour_index")).alias("_rank_position"),
-        *[F.col(c) for c in HOURLY_COLUMNS],
-    )
     best = (
         with_issue_day(hourly)
         .groupBy("location_id", "issue_day", "valid_at")
-        .agg(F.max(rank).alias("best"))
+        .agg(F.max(latest_reading()).alias("best"))
     )
     # Keys come from the grouping, so that filters on them move below the shuffle.
     return best.select(*[F.col(c if c in HOUR_KEY else f"best.{c}").alias(c) for c in HOURLY_COLUMNS], "issue_day")

@@ -2,7 +2,7 @@
 
 Written independently of the Spark plans, row by row in plain SQL, so the
 tests can compare the two. The statements read the input tables as views
-named ``landing_messages``, ``feed_records`` and ``locations``, and return
+under their names (``landing_messages`` and so on), and return
 timestamps as zoneless UTC values. Shared steps are common table
 expressions, composed below into one statement per job.
 """
@@ -397,6 +397,123 @@ SELECT i.location_id,
   (SELECT max(ts) FROM accepted a WHERE a.location_id = i.location_id) AS last_record_at
 FROM ids i"""
 
+# A feed's numbers at a position; every series of a response is a JSON array.
+def _response_number(name: str) -> str:
+    return f"TRY_CAST(json_extract_string(text, '$.hourly.{name}[' || i || ']') AS DOUBLE)"
+
+
+CURVE_CTE = (
+    "newest AS (\n  SELECT * FROM accepted\n"
+    '  QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY ts DESC, partition DESC, "offset" DESC) = 1\n),\n'
+    "newest_hours AS (\n"
+    "  SELECT *, unnest(generate_series(0, CAST(json_array_length(text, '$.hourly.pressure_msl') AS INTEGER) - 1)) AS i\n"
+    "  FROM newest WHERE json_array_length(text, '$.hourly.pressure_msl') > 0\n),\n"
+    "curve AS (\n  SELECT location_id, ts AS record_time, CAST(i AS INTEGER) AS hour_index,\n"
+    f"    {_hour("json_extract_string(text, '$.hourly.time[' || i || ']')")} AS valid_at,\n"
+    + ",\n".join(f"    {_response_number(m)} AS {m}" for m in SCORED)
+    + "\n  FROM newest_hours\n)"
+)
+
+COMING_CTE = """coming AS (
+  SELECT *, CAST(date_diff('day', CAST(record_time AS DATE), CAST(valid_at AS DATE)) AS INTEGER) AS lead_days
+  FROM curve WHERE date_diff('day', CAST(record_time AS DATE), CAST(valid_at AS DATE)) >= 1
+)"""
+
+LIVE_FORECAST_BOUNDS = _with(*_PAIRING, *_FEEDS, CURVE_CTE, COMING_CTE) + ", past AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT location_id, {_LEAD_FORECAST} AS lead_days, '{m}' AS measure, {m}_actual - {m}_forecast AS error FROM pairs\n"
+    f"  WHERE {m}_actual - {m}_forecast IS NOT NULL"
+    for m in SCORED
+) + """
+), sorted AS (
+  SELECT location_id, lead_days, measure, list_sort(list(error)) AS errors FROM past GROUP BY ALL
+), rows AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT location_id, record_time, hour_index, valid_at, lead_days, '{m}' AS measure, {m} AS forecast FROM coming" for m in SCORED
+) + """
+)
+SELECT r.*, coalesce(len(errors), 0) AS errors,
+  forecast + errors[(len(errors) + 9) // 10] AS low, forecast + errors[(len(errors) * 9 + 9) // 10] AS high
+FROM rows r LEFT JOIN sorted USING (location_id, lead_days, measure)"""
+
+# One row per turbine that has a power curve; energy is summed over them hour by hour.
+COUNTING_CTE = """counting AS (
+  SELECT location_id, rated_power_kw AS p, cut_in_speed_ms AS a, rated_speed_ms AS r, cut_out_speed_ms AS c
+  FROM turbines WHERE rated_power_kw > 0 AND cut_in_speed_ms >= 0 AND cut_in_speed_ms < rated_speed_ms AND rated_speed_ms < cut_out_speed_ms
+)"""
+
+
+def _energy(speed: str) -> str:
+    v = f"({speed} / 3.6)"
+    return f"CASE WHEN {v} < a OR {v} >= c THEN 0 WHEN {v} >= r THEN p ELSE p * ({v}^3 - a^3) / (r^3 - a^3) END"
+
+
+ENERGY_PAIRS_CTE = f"""energy_pairs AS (
+  SELECT location_id, valid_at, issue_day_forecast, {_LEAD_FORECAST} AS lead_days,
+    sum({_energy("windspeed_80m_forecast")}) AS forecast_kwh, sum({_energy("windspeed_80m_actual")}) AS reported_kwh
+  FROM pairs JOIN counting USING (location_id)
+  WHERE windspeed_80m_forecast IS NOT NULL AND windspeed_80m_actual IS NOT NULL
+  GROUP BY ALL
+)"""
+
+ENERGY_FORECAST_ERROR = _with(*_PAIRING, COUNTING_CTE, ENERGY_PAIRS_CTE) + """SELECT location_id, lead_days, count(*) AS hours,
+  sum(forecast_kwh) AS forecast_kwh, sum(reported_kwh) AS reported_kwh, avg(abs(forecast_kwh - reported_kwh)) AS mean_abs_error_kwh
+FROM energy_pairs GROUP BY ALL"""
+
+ENERGY_OUTLOOK = _with(*_PAIRING, *_FEEDS, CURVE_CTE, COMING_CTE, COUNTING_CTE, ENERGY_PAIRS_CTE) + f""", day_errors AS (
+  SELECT location_id, lead_days, avg(reported_kwh - forecast_kwh) AS error FROM energy_pairs GROUP BY location_id, lead_days, issue_day_forecast
+), sorted AS (
+  SELECT location_id, lead_days, list_sort(list(error)) AS errors FROM day_errors GROUP BY ALL
+), hours AS (
+  SELECT location_id, record_time, hour_index, CAST(valid_at AS DATE) AS valid_day, lead_days, windspeed_80m,
+    CASE WHEN windspeed_80m IS NOT NULL THEN sum({_energy("windspeed_80m")}) END AS kwh, sum(p) AS capacity
+  FROM coming JOIN counting USING (location_id)
+  GROUP BY location_id, record_time, hour_index, valid_at, lead_days, windspeed_80m
+), days AS (
+  SELECT location_id, record_time, valid_day, lead_days, count(kwh) AS hours, sum(kwh) AS expected_kwh, max(capacity) AS capacity
+  FROM hours GROUP BY ALL
+)
+SELECT location_id, record_time, valid_day, lead_days, hours, expected_kwh, coalesce(len(errors), 0) AS past_days,
+  CASE WHEN expected_kwh + errors[1] IS NOT NULL THEN
+    greatest(0, least(hours * capacity, expected_kwh + hours * errors[(len(errors) + 9) // 10])) END AS low_kwh,
+  CASE WHEN expected_kwh + errors[1] IS NOT NULL THEN
+    greatest(0, least(hours * capacity, expected_kwh + hours * errors[(len(errors) * 9 + 9) // 10])) END AS high_kwh
+FROM days LEFT JOIN sorted USING (location_id, lead_days)"""
+
+DAY_AHEAD_SCHEDULE = _with(*_SCORING, COUNTING_CTE) + f""", timed AS (
+  SELECT h.*, valid_at - to_seconds(l.utc_offset_seconds) AS delivery_at
+  FROM hourly h JOIN locations l USING (location_id) WHERE windspeed_80m IS NOT NULL AND valid_at IS NOT NULL
+), scheduled AS (
+  SELECT * FROM timed WHERE issued_at < CAST(delivery_at AS DATE) - INTERVAL 12 HOUR
+  QUALIFY row_number() OVER (PARTITION BY location_id, valid_at ORDER BY issued_at DESC, hour_index, """ + ", ".join(
+    f"{c} DESC NULLS LAST" for c in _HOURLY_ORDER
+) + f""") = 1
+), energy AS (
+  SELECT location_id, delivery_at, s.issued_at, sum({_energy("s.windspeed_80m")}) AS scheduled_kwh,
+    CASE WHEN d.windspeed_80m IS NOT NULL THEN sum({_energy("d.windspeed_80m")}) END AS reported_kwh
+  FROM scheduled s JOIN counting USING (location_id)
+  LEFT JOIN (SELECT * FROM daily WHERE date_diff('day', issue_day, CAST(valid_at AS DATE)) = -1) d USING (location_id, valid_at)
+  GROUP BY location_id, delivery_at, s.issued_at, d.windspeed_80m
+)
+SELECT *, reported_kwh - scheduled_kwh AS imbalance_kwh FROM energy"""
+
+# Outages are numbered by the successes before them.
+REQUEST_OUTAGES = """WITH requests AS (
+  SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    THEN json_type(body, '$.hourly') = 'OBJECT' END, false) AS good
+  FROM service_responses
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE good) OVER (PARTITION BY location_id ORDER BY requested_at, request_id) AS successes,
+    min(CASE WHEN good THEN requested_at END) OVER (PARTITION BY location_id ORDER BY requested_at, request_id
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovered_at
+  FROM requests
+)
+SELECT location_id, arg_min(request_id, (requested_at, request_id)) AS first_request_id,
+  min(requested_at) AT TIME ZONE 'UTC' AS started_at, max(requested_at) AT TIME ZONE 'UTC' AS last_failed_at,
+  count(*) AS failed_requests, count(*) FILTER (WHERE status IS NULL) AS unanswered,
+  any_value(recovered_at) AT TIME ZONE 'UTC' AS recovered_at
+FROM numbered WHERE NOT good GROUP BY location_id, successes"""
+
+
 # Job name -> statement.
 ORACLES: dict[str, str] = {
     "landing_not_null": LANDING_NOT_NULL,
@@ -433,4 +550,9 @@ ORACLES: dict[str, str] = {
     "late_feed_records": LATE_FEED_RECORDS,
     "landing_reconciliation": LANDING_RECONCILIATION,
     "feed_status": FEED_STATUS,
+    "live_forecast_bounds": LIVE_FORECAST_BOUNDS,
+    "energy_forecast_error": ENERGY_FORECAST_ERROR,
+    "energy_outlook": ENERGY_OUTLOOK,
+    "day_ahead_schedule": DAY_AHEAD_SCHEDULE,
+    "request_outages": REQUEST_OUTAGES,
 }

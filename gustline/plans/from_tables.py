@@ -9,10 +9,12 @@ other modules and in ``gustline.streaming``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import audits, energy, feeds, reports, scoring, unnest
-from gustline.sources.tables import read_feed_records, read_landing, read_locations
+from gustline.operators import audits, bounds, correction, energy, feeds, reports, requests, scoring, turbines, unnest
+from gustline.sources.tables import read_feed_records, read_landing, read_locations, read_service_responses, read_turbines
 
 
 # --- landing history: unnesting -------------------------------------------
@@ -237,3 +239,41 @@ def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def turbine_energy_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated turbine power and energy per location and forecast hour."""
     return energy.turbine_energy_estimate(forecast_summary(spark, tables_dir), read_locations(spark, tables_dir))
+
+
+def energy_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turbine energy by forecast against that at the reported wind, per location and lead day."""
+    return turbines.energy_forecast_error(forecast_pairs(spark, tables_dir), read_turbines(spark, tables_dir))
+
+
+def energy_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turbine energy of each coming day by the latest live forecast, with bounds from past errors."""
+    return turbines.energy_outlook(
+        live_forecast_curve(spark, tables_dir), forecast_pairs(spark, tables_dir), read_turbines(spark, tables_dir)
+    )
+
+
+def day_ahead_schedule(spark: SparkSession, tables_dir: str, deadline: str = "12:00") -> DataFrame:
+    """Turbine energy scheduled by the forecasts known at the filing deadline, against what the wind then allowed."""
+    return turbines.day_ahead_schedule(
+        hourly_readings(spark, tables_dir), read_locations(spark, tables_dir), read_turbines(spark, tables_dir), deadline
+    )
+
+
+# --- what past errors say about later forecasts --------------------------------
+
+def live_forecast_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's latest live forecast with bounds from past errors at the same lead."""
+    return bounds.live_forecast_bounds(live_forecast_curve(spark, tables_dir), forecast_pairs(spark, tables_dir))
+
+
+def corrected_forecasts(spark: SparkSession, tables_dir: str, split: dt.date = dt.date(2024, 9, 16)) -> DataFrame:
+    """80 m wind speed forecasts issued from ``split`` on, corrected by what earlier ones missed."""
+    return correction.corrected_forecasts(forecast_pairs(spark, tables_dir), split)
+
+
+# --- request log ---------------------------------------------------------------
+
+def request_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of failed requests to the forecast service, per location."""
+    return requests.request_outages(read_service_responses(spark, tables_dir))

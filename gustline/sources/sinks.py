@@ -13,21 +13,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.days import utc_wall_clock
 from gustline.functions.records import json_text_map, object_field, response_field
-
-LIVE_COLUMNS = (
-    "latitude",
-    "longitude",
-    "elevation",
-    "timezone_abbreviation",
-    "location_id",
-    "hourly_units",
-    "hourly",
-    "_topic",
-    "_timestamp",
-    "_offset",
-    "_partition",
-)
-
+from gustline.sources.published import publish, read_published
 
 def history_rows(accepted: DataFrame) -> DataFrame:
     """Accepted records as landing rows: ``record_metadata`` and ``record_content``.
@@ -79,29 +65,28 @@ def live_rows(accepted: DataFrame) -> DataFrame:
     )
 
 
-def write_live_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch of live rows into its own folder.
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add one micro-batch to a table, as the folder named by its id.
 
-    Each batch replaces only the folder named by its id, so replaying a batch
-    after a failure rewrites the same rows instead of adding copies.
+    A batch that is run again after a failure finds its folder and adds nothing.
     """
-    (
-        rows.sortWithinPartitions("location_id", "_timestamp")
-        .write.mode("overwrite")
-        .parquet(f"{path}/batch_id={batch_id}")
-    )
+    publish(rows, path, f"batch_id={batch_id}")
+
+
+def write_live_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add one micro-batch of live rows, each file in order of location and record time."""
+    write_batch(rows.sortWithinPartitions("location_id", "_timestamp"), path, batch_id)
 
 
 LIVE_SCHEMA = (
     "latitude double, longitude double, elevation double, timezone_abbreviation string, location_id string, "
-    "hourly_units string, hourly string, _topic string, _timestamp timestamp, _offset bigint, _partition bigint, "
-    "batch_id bigint"
+    "hourly_units string, hourly string, _topic string, _timestamp timestamp, _offset bigint, _partition bigint"
 )
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
-    """The live table, without its batch folders."""
-    return spark.read.schema(LIVE_SCHEMA).parquet(path).select(*LIVE_COLUMNS)
+    """The live table."""
+    return read_published(spark, path, LIVE_SCHEMA)
 
 
 def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

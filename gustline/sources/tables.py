@@ -1,4 +1,4 @@
-"""Readers for the three input tables.
+"""Readers for the input tables.
 
 Every reader takes the folder that holds the tables and returns a lazy
 DataFrame; Catalyst prunes columns and pushes filters into the Parquet scan.
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 LANDING = "landing_messages"
 FEED_RECORDS = "feed_records"
 LOCATIONS = "locations"
+TURBINES = "turbines"
+SERVICE_RESPONSES = "service_responses"
 
 # Explicit schemas, so streaming reads need no inference and batch reads
 # fail fast on a table of the wrong shape.
@@ -27,7 +29,21 @@ LOCATIONS_SCHEMA = (
     "utc_offset_seconds int, added_at timestamp"
 )
 
-SCHEMAS = {LANDING: LANDING_SCHEMA, FEED_RECORDS: FEED_SCHEMA, LOCATIONS: LOCATIONS_SCHEMA}
+TURBINES_SCHEMA = (
+    "turbine_id bigint, location_id string, model string, rated_power_kw double, cut_in_speed_ms double, "
+    "rated_speed_ms double, cut_out_speed_ms double, hub_height_m double"
+)
+SERVICE_RESPONSES_SCHEMA = (
+    "request_id bigint, location_id string, requested_at timestamp, responded_at timestamp, status int, body string"
+)
+
+SCHEMAS = {
+    LANDING: LANDING_SCHEMA,
+    FEED_RECORDS: FEED_SCHEMA,
+    LOCATIONS: LOCATIONS_SCHEMA,
+    TURBINES: TURBINES_SCHEMA,
+    SERVICE_RESPONSES: SERVICE_RESPONSES_SCHEMA,
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -53,6 +69,16 @@ def read_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LOCATIONS)
 
 
+def read_turbines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wind turbines at the locations."""
+    return read_table(spark, tables_dir, TURBINES)
+
+
+def read_service_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of requests to the forecast service, with the responses."""
+    return read_table(spark, tables_dir, SERVICE_RESPONSES)
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a table's files as a stream.
 

@@ -1,23 +1,27 @@
 """Continuous ingest of the location topics into history and live tables.
 
-One stream of topic records is decoded and tagged with its location
-through a stream-static join with the location registry, then delivered
-to several sinks. Every sink is its own streaming query with its own
-checkpoint, so each can stop, fail and restart independently without
-losing or repeating records:
-
-* history: append-only Parquet, one metadata and one content document per
-  record (the file sink commits each micro-batch exactly once);
-* live: ``foreachBatch`` writing each micro-batch into a folder named by
-  its batch id, sorted by location and record time, so a replayed batch
-  replaces its own rows;
-* quarantine: append-only Parquet of rejected records with their reason;
+Records are tagged with the location that owns their topic, decoded, and
+delivered to several sinks. Every sink is its own streaming query with its own
+checkpoint, so each can stop, fail and restart independently without losing or
+repeating records. Each micro-batch becomes a folder of the sink's table, named
+by the batch id, and appears there whole or not at all:
+
+* history: one metadata and one content document per record;
+* live: typed fields, sorted by location and record time inside every file;
+* quarantine: rejected records, whole, with their reason;
 * merged: the decoded messages themselves.
+
+Locations can be registered while an ingest runs. If each sink looked them up
+on its own, two sinks could judge one record by different registries, and it
+might end up in both the history and the quarantine, or in neither. So
+``ingest_feeds`` first tags every micro-batch by the registry of that moment and
+stores it in the ``intake`` table, which all sinks read.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.operators import feeds
 from gustline.session import run_dir
-from gustline.sources.sinks import history_rows, live_rows, read_live, write_live_batch
-from gustline.sources.tables import FEED_RECORDS, LANDING_SCHEMA, read_locations, stream_table
+from gustline.sources.published import create_table, read_published
+from gustline.sources.sinks import history_rows, live_rows, read_live, write_batch, write_live_batch
+from gustline.sources.tables import FEED_RECORDS, FEED_SCHEMA, LANDING_SCHEMA, read_locations, stream_table
+
+# A tagged record; ``delivery`` tells it from other deliveries of the same record.
+INTAKE_SCHEMA = f"{FEED_SCHEMA}, location_id string, delivery string"
 
 
 def record_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -39,10 +47,14 @@ def classified_stream(spark: SparkSession, tables_dir: str, max_files: int | Non
     return feeds.classify_records(record_stream(spark, tables_dir, max_files), read_locations(spark, tables_dir))
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+def _each_batch(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start(path)
+    return writer.start()
+
+
+def _append(df: DataFrame, path: str, checkpoint: str, once: bool) -> StreamingQuery:
+    return _each_batch(df, lambda batch, batch_id: write_batch(batch, path, batch_id), checkpoint, once)
 
 
 def start_history_sink(accepted: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -51,19 +63,13 @@ def start_history_sink(accepted: DataFrame, path: str, checkpoint: str, once: bo
 
 
 def start_live_sink(accepted: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append every accepted record to the live table, idempotently per batch."""
-    writer = (
-        live_rows(accepted)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_live_batch(batch, path, batch_id))
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Append every accepted record to the live table."""
+    return _each_batch(live_rows(accepted), lambda batch, batch_id: write_live_batch(batch, path, batch_id), checkpoint, once)
 
 
 def start_quarantine_sink(classified: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append every rejected record, with its reason, to the quarantine table."""
-    return _append(feeds.quarantine_rows(classified), path, checkpoint, once)
+    """Append every rejected record, whole and with its reason, to the quarantine table."""
+    return _append(classified.where(F.col("reason").isNotNull()).drop("doc"), path, checkpoint, once)
 
 
 def start_merged_sink(accepted: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -95,13 +101,35 @@ class IngestLayout:
         return os.path.join(self.root, "checkpoints", sink)
 
 
-def ingest_feeds(spark: SparkSession, tables_dir: str, root: str, once: bool = True,
-                 max_files: int | None = None) -> list[StreamingQuery]:
-    """Start the four ingest sinks over the topic records in ``tables_dir``."""
+def start_intake(records: DataFrame, registry: Callable[[], DataFrame], path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Tag each micro-batch of records by the locations that ``registry`` returns at that time."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        delivery = F.concat_ws("-", F.lit(batch_id), F.monotonically_increasing_id())
+        write_batch(feeds.tag_topics(batch, registry()).withColumn("delivery", delivery), path, batch_id)
+
+    return _each_batch(records, write, checkpoint, once)
+
+
+def ingest_feeds(spark: SparkSession, tables_dir: str, root: str, once: bool = True, max_files: int | None = None,
+                 registry: Callable[[], DataFrame] | None = None) -> list[StreamingQuery]:
+    """Start the intake and the four sinks over the topic records in ``tables_dir``.
+
+    With ``once``, the intake has ended when this returns. ``registry`` gives the
+    locations known at the time of each micro-batch; by default, ``tables_dir`` is
+    read anew.
+    """
     layout = IngestLayout(root)
-    classified = classified_stream(spark, tables_dir, max_files)
+    registry = registry or (lambda: read_locations(spark, tables_dir))
+    table = create_table(spark, layout.table("intake"))
+    intake = start_intake(record_stream(spark, tables_dir, max_files), registry, table, layout.checkpoint("intake"), once)
+    if once:
+        run_to_completion(intake)
+    tagged = spark.readStream.schema(INTAKE_SCHEMA).option("recursiveFileLookup", "true").parquet(table)
+    classified = feeds.judge_records(tagged)
     accepted = _accepted(classified)
     return [
+        intake,
         start_merged_sink(accepted, layout.table("merged"), layout.checkpoint("merged"), once),
         start_history_sink(accepted, layout.table("history"), layout.checkpoint("history"), once),
         start_live_sink(accepted, layout.table("live"), layout.checkpoint("live"), once),
@@ -110,13 +138,13 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, root: str, once: bool = T
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LANDING_SCHEMA).parquet(path)
+    return read_published(spark, path, LANDING_SCHEMA)
 
 
 def read_merged(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """The merged messages written by ``ingest_feeds`` (schema from the stream's plan)."""
     like = feeds.merged_messages(_accepted(classified_stream(spark, tables_dir)))
-    return spark.read.schema(like.schema).parquet(path)
+    return read_published(spark, path, like.schema)
 
 
 def ingest_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:

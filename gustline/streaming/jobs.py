@@ -28,12 +28,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.operators import feeds, unnest
 from gustline.session import run_dir
+from gustline.sources.published import publish, published, withdraw
 from gustline.sources.tables import LANDING, stream_table
 from gustline.functions.days import utc_day
 from gustline.streaming.fan_out import classified_stream, record_stream, run_to_completion
 from gustline.streaming.upsert import upsert_partitions
 
 
+# Versions of a replaced table that stay for readers that are still at them.
+VERSIONS = 10
+
+
 def _layout(root: str, name: str) -> tuple[str, str]:
     return os.path.join(root, "tables", name), os.path.join(root, "checkpoints", name)
 
@@ -46,11 +51,19 @@ def _append(df: DataFrame, root: str, name: str, once: bool) -> StreamingQuery:
 
 
 def _complete(df: DataFrame, root: str, name: str, once: bool) -> StreamingQuery:
-    """Rewrite the whole aggregate result each micro-batch."""
+    """Publish the whole aggregate result of each micro-batch as a new version.
+
+    Readers take the newest version and so always find a whole one. The query
+    deletes versions of its own once ``VERSIONS`` later ones are there.
+    """
     path, checkpoint = _layout(root, name)
+    written: list[str] = []
 
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        written.append(f"version-{batch_id:012d}")
+        publish(batch, path, written[-1])
+        if len(written) > VERSIONS:
+            withdraw(batch.sparkSession, path, written.pop(0))
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -167,7 +180,8 @@ def live_status_stream(spark: SparkSession, tables_dir: str, root: str, once: bo
 
 
 def read_live_status(spark: SparkSession, root: str) -> DataFrame:
-    status = _read(spark, root, "live_status")
+    path = _layout(root, "live_status")[0]
+    status = spark.read.parquet(os.path.join(path, published(spark, path)[-1]))
     return status.select(
         "location_id",
         *[F.col(f"r.{c}").alias(c) for c in ("record_topic", "record_partition", "record_offset", "record_time",

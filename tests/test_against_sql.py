@@ -16,7 +16,7 @@ from gustline.plans.duckdb_sql import ORACLES
 def _duck(scale: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("landing_messages", "feed_records", "locations"):
+    for table in ("landing_messages", "feed_records", "locations", "turbines", "service_responses"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir(scale)}/{table}.parquet')")
     return con
 

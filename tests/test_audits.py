@@ -32,6 +32,20 @@ def test_redelivered_messages_compare_parsed_json(spark):
     assert got == {(0, 5): (2, 1), (0, 6): (4, 3)}
 
 
+def test_contents_are_compared_as_whole_values(spark):
+    meta = json.dumps({"partition": 0, "offset": 1})
+    contents = ['{"a": 1, "b": "1.0, x"}', '{"b": "1.0, x", "a": 1e0}', '{"a": 1.0, "b": "1.0, x"}', '{"a": 1, "b": "1, x"}',
+                '{"a": 1, "b": "1.0, x"} trailing', '{"a": 1, "b": "1.0, x"}]']
+    rows = audits.redelivered_messages(landing_df(spark, [(meta, c) for c in contents])).collect()
+    assert [(r.deliveries, r.distinct_contents) for r in rows] == [(6, 4)]
+
+
+def test_series_of_broken_documents_are_not_audited(spark):
+    whole = '{"hourly": {"pressure_msl": "[1]"}}'
+    rows = [("{}", whole), ("{}", whole + " trailing"), ("{}", whole + "] trailing"), ("{}", "[1]"), ("{}", None)]
+    assert {r.messages for r in audits.series_length_audit(landing_df(spark, rows)).collect()} == {1}
+
+
 def _series_brute(rows):
     series = ["time", "pressure_msl", "temperature_2m", "temperature_80m", "windgusts_10m",
               "windspeed_10m", "windspeed_80m", "winddirection_10m", "winddirection_80m"]

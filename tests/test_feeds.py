@@ -67,6 +67,14 @@ def test_decode_topic_marks_non_responses(spark):
     assert good.utc_offset_seconds == 0
 
 
+def test_text_after_a_response_is_an_error(spark):
+    good = response(START, [1000])
+    records = records_df(spark, [record("t1", i, T0, good + end) for i, end in enumerate(["", " \n", "]", "] junk", " junk", ",1", ",null]"])])
+    assert sorted(r.record_offset for r in feeds.decode_topic(records).where("decoded").collect()) == [0, 1]
+    quarantined = feeds.quarantine_undecodable(records, _locations(spark)).collect()
+    assert {(r.record_offset, r.reason) for r in quarantined} == {(i, "not_json") for i in range(2, 7)}
+
+
 def test_latest_request_breaks_ties_by_partition(spark):
     latest = {r.location_id: r for r in feeds.latest_request(feeds.accepted_records(_records(spark), _locations(spark))).collect()}
     assert latest["loc2"].record_partition == 1 and latest["loc2"].latitude == 2.0

@@ -12,6 +12,7 @@ from gustline.operators import feeds, unnest
 from gustline.sources.sinks import read_live
 from gustline.sources.tables import read_feed_records, read_landing, read_locations
 from gustline.streaming import fan_out, jobs
+from gustline.streaming.readmission import read_quarantine
 
 
 def _split_table(src_dir: str, name: str, dest: str, parts: int) -> list[str]:
@@ -62,7 +63,7 @@ def test_ingest_survives_restart(spark, scratch):
     assert fan_out.read_history(spark, layout.table("history")).count() == accepted.count()
     live = read_live(spark, layout.table("live"))
     assert live.count() == accepted.count()
-    quarantine = spark.read.parquet(layout.table("quarantine"))
+    quarantine = read_quarantine(spark, root, locs)
     assert _same(quarantine, feeds.quarantine_undecodable(recs, locs))
     counts = {r.sink: (r.records, r.distinct_records) for r in fan_out.sink_counts(
         spark, layout.table("history"), layout.table("live")).collect()}

@@ -100,3 +100,17 @@ def test_hourly_plan_has_no_shuffle(spark):
     plan = unnest.hourly_readings(landing_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Generate" in plan
+
+
+def test_nothing_may_follow_a_json_value(spark):
+    t = "[2024-01-05T00:00, 2024-01-05T01:00]"
+    after = ["", " ", "]", "] junk", " junk", ",[3]", ",null]", "}"]
+    series = [landing_row("a", i, {"time": t, "pressure_msl": "[1.0, 2.0]" + end}) for i, end in enumerate(after)]
+    assert [r.issued_ms for r in _hourly(spark, series)] == [0, 0, 1, 1]
+    measures = unnest.explode_measure(landing_df(spark, series), "pressure_msl").collect()
+    assert sorted(r.issued_ms for r in measures) == [0, 0, 1, 1]
+    whole = landing_row("a", 5, {"time": t, "pressure_msl": "[1.0]"})
+    documents = landing_df(spark, [(whole[0] + a, whole[1] + b) for a, b in [("", ""), ("", "]"), ("", "] junk"), ("]", ""), ("", ",{}")]])
+    headers = [(r.location_id, r.issued_ms) for r in unnest.message_header(documents).collect()]
+    assert headers == [("a", 5), (None, 5), (None, 5), ("a", None), (None, 5)]
+    assert {r.location_id for r in unnest.explode_time_axis(documents).collect()} == {"a"}
