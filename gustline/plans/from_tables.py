@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import audits, bounds, correction, energy, feeds, reports, requests, scoring, turbines, unnest
+from gustline.operators import wind_atlas as atlas
 from gustline.sources.tables import read_feed_records, read_landing, read_locations, read_service_responses, read_turbines
 
 
@@ -149,6 +150,11 @@ def direction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.direction_error(forecast_pairs(spark, tables_dir))
 
 
+def wind_atlas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours, mean speed and Weibull distribution of the reported wind per location and direction."""
+    return atlas.wind_atlas(select_actuals(spark, tables_dir))
+
+
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each hour's 10 m wind speed forecast changed between issue days."""
     return reports.forecast_revisions(select_forecasts(spark, tables_dir))
