@@ -43,9 +43,10 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     # gets once all sources before it are full. The level holds where it is highest.
     filled = Window.orderBy(full / F.col("weight"), "source")
     every = Window.partitionBy()
-    before, from_here = filled.rowsBetween(Window.unboundedPreceding, -1), filled.rowsBetween(0, Window.unboundedFollowing)
+    before = filled.rowsBetween(Window.unboundedPreceding, -1)
     left = F.sum("size").over(every) * F.lit(float(share)) - F.coalesce(F.sum(full).over(before), F.lit(0.0))
-    levels = sources.withColumn("level", left / F.sum("weight").over(from_here))
+    weight = F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0))
+    levels = sources.withColumn("level", left / weight)
     return levels.select(*sources.columns, F.least(full, F.col("weight") * F.max("level").over(every)).alias("target"))
 
 

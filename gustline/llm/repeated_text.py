@@ -9,7 +9,7 @@ shuffling every suffix of the corpus, so:
    mostly share theirs, so one anchor stands for about 18 bytes of text.
 2. Anchors that occur in a single document are dropped.
 3. For each other anchor, the piece of text that holds all its strings goes to
-   the shard of the anchor.
+   the shard of the anchor, once for all its copies in one block of documents.
 4. Each shard builds a suffix array of its distinct pieces and the common
    prefixes of neighbours. Neighbours that share LENGTH bytes are equal strings,
    and the smallest document id among them is where the string is first found.
@@ -32,6 +32,7 @@ from gustline.llm.words import BASE, Texts, piece_hashes, text_runs
 
 LENGTH = 50
 ANCHOR = 16
+STRINGS = 100  # in one piece of text at most
 SEPARATOR = 0xFF  # in no UTF-8 text
 BLOCK = 4 << 20  # bytes of text that are dealt together
 RUN = 1 << 19  # bytes that array code holds at once
@@ -60,16 +61,19 @@ def anchored(texts: Texts) -> dict[str, np.ndarray]:
     start = np.arange(len(text)) - np.repeat(np.cumsum(whole) - whole, whole) + texts.at[:-1][text]
     if not len(start):
         return empty
-    at = at[start]
-    new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])))
-    return {"text": text[new], "start": start[new], "last": start[np.append(new[1:], len(start)) - 1], "key": grams[at[new]]}
+    key = grams[at[start]]
+    other = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))
+    # Where text repeats itself, as in a line of dashes, one anchor holds for long and its run is cut.
+    row = np.arange(len(start))
+    new = np.flatnonzero((row - np.maximum.accumulate(np.where(other, row, 0))) % STRINGS == 0)
+    return {"text": text[new], "start": start[new], "last": start[np.append(new[1:], len(start)) - 1], "key": key[new]}
 
 
-def by_part(part: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
-    """The rows of each part, in their order."""
+def by_part(part: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The rows of each part that occurs, in their order."""
     order = np.argsort(part, kind="stable")
-    ends = np.cumsum(np.bincount(part, minlength=parts))
-    return [(p, order[ends[p] - c : ends[p]]) for p, c in enumerate(np.diff(ends, prepend=0)) if c]
+    edges = np.flatnonzero(np.diff(part[order])) + 1
+    return [(int(part[rows[0]]), rows) for rows in np.split(order, edges) if len(rows)]
 
 
 def gather(pieces: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -122,7 +126,7 @@ def anchor_keys(block: pa.Table, parts: int) -> pa.Table:
     number = block["block"][0].as_py()
     for ids, run in runs_of(block):
         found = anchored(run)
-        for part, at in by_part((found["key"] % np.uint64(parts)).astype(np.int64), parts):
+        for part, at in by_part((found["key"] % np.uint64(parts)).astype(np.int64)):
             rows.append((part, number, short(found["key"][at]).tobytes(), (found["text"][at] + seen).astype(np.int32).tobytes()))
         seen += len(ids)
     return table(rows, KEYS)
@@ -142,35 +146,44 @@ def shared_keys(part: pa.Table) -> pa.Table:
     repeated[order] = np.repeat(differs, np.diff(np.append(first, len(keys))))
     at = np.flatnonzero(repeated)
     return table(
-        [(b, np.unique(keys[at[rows]]).tobytes()) for b, rows in by_part(blocks[at], int(blocks.max()) + 1)], SHARED
+        [(b, np.unique(keys[at[rows]]).tobytes()) for b, rows in by_part(blocks[at])], SHARED
     )
 
 
 def cut_pieces(block: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
-    """The text around each shared anchor of a block."""
+    """The text around each shared anchor of a block.
+
+    Of equal pieces only those of the smallest document are sent. In the others every string
+    has an earlier document, so they go into a row of their own, with a negative part and no text.
+    """
     if not len(block) or not len(shared):
         return table([], PIECES)
     known = np.sort(unpack(shared["keys"], np.uint32))
-    number, rows = block["block"][0].as_py(), []
-    for ids, run in runs_of(block):
+    number, runs, pieces = block["block"][0].as_py(), runs_of(block), []
+    for at_run, (ids, run) in enumerate(runs):
         found = anchored(run)
         near = np.minimum(np.searchsorted(known, short(found["key"])), len(known) - 1)
         keep = known[near] == short(found["key"])
         key, text, start = found["key"][keep], found["text"][keep], found["start"][keep]
         length = found["last"][keep] + LENGTH - start
-        local = (start - run.at[:-1][text]).astype(np.int32)
-        for part, at in by_part((mix64(key) % np.uint64(parts)).astype(np.int64), parts):
-            rows.append(
-                (
-                    part,
-                    number,
-                    short(key[at]).tobytes(),
-                    ids[text[at]].astype(np.int64).tobytes(),
-                    local[at].tobytes(),
-                    length[at].astype(np.uint8).tobytes(),
-                    gather(run.data, start[at], length[at]).tobytes(),
-                )
-            )
+        same = piece_hashes(run.data, start, start + length, lower=False)
+        pieces.append((np.full(len(key), at_run), key, same, ids[text].astype(np.int64), start, start - run.at[:-1][text], length))
+    run_of, key, same, doc, start, local, length = (np.concatenate(column) for column in zip(*pieces, strict=True))
+
+    order = np.lexsort((doc, same))
+    head = np.append(True, same[order][1:] != same[order][:-1])[: len(order)]
+    again = np.zeros(len(order), bool)
+    again[order] = doc[order] > doc[order][head][np.cumsum(head) - 1]
+
+    def row(part: int, at: np.ndarray, sent: bytes) -> tuple:
+        places = (doc[at].tobytes(), local[at].astype(np.int32).tobytes(), length[at].astype(np.uint8).tobytes())
+        return part, number, short(key[at]).tobytes(), *places, sent
+
+    rows = [row(-1 - number, np.flatnonzero(again), b"")]
+    for at_run, (_, run) in enumerate(runs):
+        own = np.flatnonzero((run_of == at_run) & ~again)
+        for part, at in by_part((mix64(key[own]) % np.uint64(parts)).astype(np.int64)):
+            rows.append(row(part, own[at], gather(run.data, start[own[at]], length[own[at]]).tobytes()))
     return table(rows, PIECES)
 
 
@@ -180,8 +193,8 @@ def first_documents(pieces: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     begin = np.cumsum(lengths + 1) - lengths - 1
     text[np.arange(int(lengths.sum())) + np.repeat(np.arange(len(lengths)), lengths)] = gather(pieces, starts, lengths)
     order = suffix_array(text, LENGTH)
-    # A piece is shorter than twice LENGTH, so each restart reaches its end.
-    shared = common_prefixes(text, order, 2 * LENGTH + 4, begin)
+    # No piece is longer than this, so each restart reaches its end.
+    shared = common_prefixes(text, order, STRINGS + LENGTH + 4, begin)
     group = np.flatnonzero(np.append(True, shared[order[1:]] < LENGTH))
     owner = np.repeat(docs, lengths + 1)
     strings = lengths - LENGTH + 1
@@ -194,6 +207,9 @@ def repeated_spans(part: pa.Table, limit: int = RUN) -> pa.Table:
     """Spans of strings that an earlier document has, found in one shard."""
     keys, docs = unpack(part["keys"], np.uint32).astype(np.uint64), unpack(part["docs"], np.int64)
     local, lengths = unpack(part["starts"], np.int32).astype(np.int64), unpack(part["lengths"], np.uint8).astype(np.int64)
+    if part["part"][0].as_py() < 0:
+        ends = (local + lengths).astype(np.int32)
+        return table([(part["block"][0].as_py(), docs.tobytes(), local.astype(np.int32).tobytes(), ends.tobytes())], SPANS)
     data = unpack(part["bytes"], np.uint8)
     blocks = np.repeat(part["block"].to_numpy(), [len(k) // 4 for k in part["keys"].to_pylist()])
     begin = np.cumsum(lengths) - lengths
@@ -225,7 +241,7 @@ def repeated_spans(part: pa.Table, limit: int = RUN) -> pa.Table:
         edge = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (step[1:] != step[:-1] + 1)))
         own, stop = piece[edge], np.append(edge[1:], len(piece)) - 1
         start, end = local[own] + step[edge], local[own] + step[stop] + LENGTH
-        for block, r in by_part(blocks[own], int(blocks.max()) + 1):
+        for block, r in by_part(blocks[own]):
             rows.append((block, docs[own[r]].tobytes(), start[r].astype(np.int32).tobytes(), end[r].astype(np.int32).tobytes()))
     return table(rows, SPANS)
 

@@ -26,7 +26,7 @@ def make_texts() -> list[str | None]:
         words[len(words) // 2] = "edited"
         texts += [base, " ".join(words), base.upper()]
     texts += [prose(30) + passage + prose(30) for _ in range(6)]
-    return [*texts, None, "", "  \n ", "one two", "one two", "x" * 60, "x" * 60, "a b " * 3000, passage]
+    return [*texts, None, "", "  \n ", "one two", "one two", "x" * 60, "x" * 60, "a b " * 3000, passage, "x" * 700, "-" * 400 + passage, "x" * 350 + "-" * 300]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,16 @@ def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
+def test_text_that_repeats_itself_is_cut_into_few_pieces():
+    import pyarrow as pa
+
+    from gustline.llm.words import text_runs
+
+    batch = pa.record_batch([pa.array(["-" * 200_000, "ab" * 100_000])], ["text"])
+    found = [repeated_text.anchored(run) for run in text_runs(batch, "text", repeated_text.RUN)]
+    assert sum(int((f["last"] + repeated_text.LENGTH - f["start"]).sum()) for f in found) < 3 * 400_000
+
+
 def test_repeated_bytes_equal_brute_force(docs, texts):
     got = {r.doc_id: r for r in repeated_text.remove_repeated_text(docs).collect()}
     seen: set[bytes] = set()
