@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from gustline.llm import decontaminate, line_dedup, near_duplicates, pieces, quality
 from gustline.llm.common import read_table, store
 
+# Share of its text that a document must keep when repeated lines are removed.
+LEAST_LEFT = 0.2
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -24,9 +27,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines of earlier ones; those with nothing else left go."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    left = cleaned.where("removed_lines = 0 OR trim(text) <> ''")
+    """Documents without the lines of earlier ones; those that lose most of their text go.
+
+    What is left of a near copy is its few changed lines, torn from their
+    context. The next stage could not tell any more that they are from a copy.
+    """
+    cleaned = line_dedup.remove_repeated_lines(docs.withColumn("length_before", F.length("text")))
+    left = cleaned.where((F.col("removed_lines") == 0) | (F.length(F.trim("text")) >= F.greatest(F.lit(1), F.col("length_before") * LEAST_LEFT)))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)
