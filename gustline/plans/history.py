@@ -10,6 +10,7 @@ stopped has changed nothing. Only days with new rows are written again.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,13 +81,13 @@ def compact_history(spark: SparkSession, tables_dir: str, root: str) -> None:
     touched = {r.day for r in landed.select(day.alias("day")).distinct().collect()}
     held = _day_paths(root, catalog)
     merged = landed.unionByName(_read_files(spark, [held[d] for d in touched if d in held]))
-    run = f"run-{len(published(spark, os.path.join(root, 'catalogs'))) + 1:09d}"
-    days = os.path.join(root, "days", run)
-    # A run that was stopped may have left files here that no catalog names.
-    merged.withColumn("issue_day", day).hint("rebalance", "issue_day").write.mode("overwrite").partitionBy("issue_day").parquet(days)
+    # What a stopped run leaves lies in a folder that no catalog names.
+    folder = uuid.uuid4().hex
+    merged.withColumn("issue_day", day).hint("rebalance", "issue_day").write.partitionBy("issue_day").parquet(os.path.join(root, "days", folder))
     kept = catalog.where(F.col("day").isNull() | ~F.col("day").isin(*touched))
-    added = [(f, None, None) for f in new] + [(None, d, run) for d in sorted(touched)]
-    publish(kept.unionByName(spark.createDataFrame(added, CATALOG_SCHEMA)).coalesce(1), os.path.join(root, "catalogs"), run)
+    added = [(f, None, None) for f in new] + [(None, d, folder) for d in sorted(touched)]
+    catalogs = os.path.join(root, "catalogs")
+    publish(kept.unionByName(spark.createDataFrame(added, CATALOG_SCHEMA)).coalesce(1), catalogs, f"run-{len(published(spark, catalogs)) + 1:09d}")
 
 
 def compact_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
