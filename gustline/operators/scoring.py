@@ -10,15 +10,12 @@ Plan shape, and why:
   a large share of all polls still sends at most one row per key and map
   task across the network; a window over raw hourly rows would have to
   move every row.
-* After that step a location holds at most one reading per issue day and
-  valid hour, so its row count is bounded by the time span (days x 192
-  hours), not by how often it was polled. Every later step is therefore
-  hash-partitioned once by ``location_id``: the actual is attached with a
-  window over (location, valid hour), the summary is a grouped aggregate on
-  the same keys, and the location-wide last issue time is a window over the
-  location. All three are satisfied by that one partitioning, so the whole
-  chain after the daily pick costs a single exchange and never recomputes
-  its input.
+* The actual is attached with a window over (location, valid hour), and the
+  hour means and errors are grouped by the same keys, so one exchange
+  serves both and a few locations still keep every core busy.
+* Only the location-wide last issue time needs all rows of a location in one
+  place. For the summary that is one narrow row per hour, bounded by the time
+  span, not by how often the location was polled.
 """
 
 from __future__ import annotations
@@ -120,8 +117,8 @@ def forecast_pairs(daily: DataFrame) -> DataFrame:
     select_actuals(daily))``, but since both sides come from one table and an
     hour has at most one actual, the actual is attached with a window over
     ``(location_id, valid_at)`` instead of a join, so the table is shuffled
-    once rather than twice. The rows are hash-partitioned by location, which
-    also serves every later per-hour and per-location step.
+    once rather than twice. That partitioning also serves every later
+    per-hour step.
     """
     lead = _lead(daily)
     roles = daily.where(
@@ -129,7 +126,7 @@ def forecast_pairs(daily: DataFrame) -> DataFrame:
         & F.col("issue_day").isNotNull()
         & F.col("valid_at").isNotNull()
         & ((lead == -1) | (lead >= 1))
-    ).withColumn("_lead", lead).repartition("location_id")
+    ).withColumn("_lead", lead)
     actual = F.max(
         F.when(F.col("_lead") == -1, F.struct(*[F.col(c).alias(c) for c in ROLE_COLUMNS]))
     ).over(Window.partitionBy(*HOUR_KEY))
@@ -214,7 +211,7 @@ def with_last_issue(df: DataFrame, issued: str = "issued_at_forecast", scope: st
     the greatest issue time among the rows of the same valid hour. ``issued``
     names the column holding each row's issue time. The windows are keyed by
     location (and hour); after the daily pick a location has a bounded
-    number of rows, and rows partitioned by location need no exchange.
+    number of rows.
     """
     if scope == "location":
         last = F.max(F.struct(F.col("valid_at"), F.col(issued))).over(Window.partitionBy("location_id"))[issued]

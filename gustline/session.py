@@ -28,8 +28,8 @@ RECOMMENDED_CONF = {
 # or the session builder); the library never sets them itself.
 #
 # * Landing messages are about 10 kB of JSON each and parsing is CPU-bound,
-#   so 256 MB splits keep a task at seconds, not minutes, and the 192-fold
-#   explode stays inside the task's memory before partial aggregation.
+#   so 64 MB splits keep a task at seconds, not minutes, and the hourly rows of
+#   a split, which are sorted for partial aggregation, stay inside the task's memory.
 # * Shuffles start with many partitions and let adaptive execution coalesce
 #   them to about 256 MB each, and split skewed ones.
 # * Streaming state (seen record positions, live status, hourly counts) goes
@@ -37,7 +37,7 @@ RECOMMENDED_CONF = {
 #   uploads only what changed.
 CLUSTER_CONF = {
     **RECOMMENDED_CONF,
-    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.files.maxPartitionBytes": str(64 << 20),
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),

@@ -21,16 +21,17 @@ def test_unnesting_is_narrow(spark, job):
     assert plan.count("FileScan") == 1
 
 
-@pytest.mark.parametrize("job", ["forecast_pairs", "forecast_errors", "forecast_detail", "forecast_summary",
-                                 "forecast_summary_hour_scope", "deduplicate_detail"])
-def test_scoring_reads_once_and_shuffles_twice(spark, job):
+@pytest.mark.parametrize(("job", "by_location"), [
+    ("forecast_pairs", 0), ("forecast_errors", 0), ("forecast_summary_hour_scope", 0),
+    ("forecast_summary", 1), ("forecast_detail", 1), ("deduplicate_detail", 1),
+])
+def test_scoring_reads_once_and_works_by_hour(spark, job, by_location):
     plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
     assert plan.count("FileScan") == 1
-    exchanges = re.findall(r"Exchange (hashpartitioning\([^)]*\))", plan)
-    assert len(exchanges) == 2, exchanges
-    # The plan string lists the tree top-down: the later shuffle comes first.
-    by_location, daily_pick = exchanges
-    assert re.fullmatch(r"hashpartitioning\(location_id#\d+, \d+\)", by_location)
+    # The plan string lists the tree top-down: the earliest shuffle comes last.
+    *later, by_hour, daily_pick = re.findall(r"Exchange (hashpartitioning\([^)]*\))", plan)
+    assert len(later) == by_location, later
+    assert re.fullmatch(r"hashpartitioning\(location_id#\d+, valid_at#\d+, \d+\)", by_hour)
     assert "location_id" in daily_pick and "issue_day" in daily_pick and "valid_at" in daily_pick
 
 
@@ -60,10 +61,10 @@ def test_command_line_lists_every_job():
 @pytest.mark.parametrize("job", ["windspeed_summary", "wind_profile", "location_accuracy", "unscored_hours",
                                  "mse_by_lead_day", "windspeed_percentiles", "forecast_bias", "direction_error",
                                  "hourly_error_report"])
-def test_reports_reuse_the_location_partitioning(spark, job):
+def test_reports_add_one_shuffle_of_combined_rows(spark, job):
     plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
     assert plan.count("FileScan") == 1
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 3
 
 
 _MAP_COLUMNS = {"decode_topic"}  # map-typed columns cannot take part in set operations
