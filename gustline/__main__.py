@@ -20,10 +20,10 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job: a function of ``(spark, tables_dir)`` returning its result."""
     from gustline.plans import backfill, build, from_tables, history
     from gustline.sources import polling
-    from gustline.streaming import fan_out, jobs, readmission
+    from gustline.streaming import alerts, fan_out, jobs, readmission
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (from_tables, backfill, build, history, polling, fan_out, jobs, readmission):
+    for module in (from_tables, backfill, build, history, polling, alerts, fan_out, jobs, readmission):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
