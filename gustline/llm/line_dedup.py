@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.common import mix64, read_table, store
@@ -182,34 +182,43 @@ def repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
         rank *= 2
 
 
+def without_positions(lines: Column, gone: Column) -> Column:
+    """The text of all ``lines`` but those at the positions ``gone``, in time linear in their number."""
+
+    def join_rest(split: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), gone)
+        return F.array_join(F.transform(left, lambda at: split[at]), "\n")
+
+    # As the variable of an outer lambda, the text is split once and not once for each line.
+    return F.transform(F.array(lines), join_rest)[0]
+
+
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """``docs`` with ``text`` lacking repeated blocks, and ``n_lines`` and ``removed_lines`` (both counts).
 
     Only blocks of at least ``min_chars`` characters are deleted. NULL texts stay NULL with 0 lines, rows with a NULL id stay
-    as they are. Input columns named ``n_lines`` or ``removed_lines`` are replaced.
+    as they are. Rows that share an id each stay a row, and lose the lines found repeated in any of them. Input columns named ``n_lines`` or ``removed_lines`` are replaced.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "removed_lines")]
-    lines = F.split("text", "\n", -1)
+    kept = [c for c in docs.columns if c.lower() not in ("n_lines", "removed_lines")]
     hashed = store(
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
             F.col("doc_id").cast("bigint").alias("doc_id"),
-            F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
-            F.transform(lines, lambda line: F.length(line)).alias("sizes"),
+            F.transform(F.split("text", "\n", -1), lambda line: F.xxhash64(line)).alias("lines"),
+            F.transform(F.split("text", "\n", -1), lambda line: F.length(line)).alias("sizes"),
         ),
         "line_dedup",
     )
-    gone = repeated_lines(hashed, min_chars).groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
-    left = F.filter(lines, lambda line, at: ~F.array_contains("gone", at.cast("bigint")))
-    return (
-        docs.select(F.struct(*kept).alias("row"), F.col("doc_id").alias("own_id"))
-        .join(gone.withColumnRenamed("doc_id", "own_id"), "own_id", "left")
-        .select("row.*", "gone")
-        .select(
-            *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(f"`{c}`")
-              for c in docs.columns if c.lower() not in ("n_lines", "removed_lines")],
-            F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-            F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"),
-        )
+    gone = repeated_lines(hashed, min_chars).groupBy("doc_id").agg(F.collect_set(F.col("at").cast("int")).alias("gone"))
+    # The input's columns stay inside ``row``, so that none clashes with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("doc_id").alias("own_id")).join(
+        gone.withColumnRenamed("doc_id", "own_id"), "own_id", "left"
+    )
+    lines = F.split("row.text", "\n", -1)
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(without_positions(lines, F.col("gone")))
+    return rows.select(
+        *[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in kept],
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"),
     )
 
 

@@ -15,6 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,7 @@ WORD = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
 SEGMENT_TASKS = 48
 LONGEST_WORD = 64  # characters; longer words are not worth a dictionary entry
 RECENT = 400_000  # rare words that a task remembers
+LONG = 200  # characters from which a heap finds the next merge faster than a scan
 NEVER = float("inf")
 
 # Joins the adjacent pair whose joint piece has the best score, leftmost first,
@@ -135,6 +137,14 @@ class Words(dict):
         return ids
 
     def encode(self, word: str) -> bytes:
+        parts = self.scanned(word) if len(word) <= LONG else self.heaped(word)
+        try:
+            return b"".join([self.ids[part] for part in parts])
+        except KeyError:
+            return b"".join([self.ids.get(part) or self.spelled(part) for part in parts])
+
+    def scanned(self, word: str) -> list[str]:
+        """The parts that are left when the pair with the best joint piece, leftmost first, is merged until none forms one."""
         cost, parts = self.costs.get, list(word)
         costs = [cost(a + b, NEVER) for a, b in pairwise(parts)]
         while costs and (best := min(costs)) < NEVER:
@@ -145,10 +155,31 @@ class Words(dict):
                 costs[at - 1] = cost(parts[at - 1] + joined, NEVER)
             if at < len(costs):
                 costs[at] = cost(joined + parts[at + 1], NEVER)
-        try:
-            return b"".join([self.ids[part] for part in parts])
-        except KeyError:
-            return b"".join([self.ids.get(part) or self.spelled(part) for part in parts])
+        return parts
+
+    def heaped(self, word: str) -> list[str]:
+        """The same parts from a heap of pairs over a linked list; scanning a long word for each merge takes quadratic time."""
+        cost, size = self.costs.get, len(word)
+        parts, before, after = list(word), list(range(-1, size - 1)), list(range(1, size + 1))
+        heap = [(c, at, 2) for at, (a, b) in enumerate(pairwise(word)) if (c := cost(a + b, NEVER)) < NEVER]
+        heapify(heap)
+        while heap:
+            _, at, chars = heappop(heap)
+            right = after[at]
+            # A pair is out of date once one of its parts has been merged.
+            if not parts[at] or right == size or len(parts[at]) + len(parts[right]) != chars:
+                continue
+            parts[at] += parts[right]
+            parts[right] = ""
+            after[at] = after[right]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < size:
+                    joined = parts[left] + parts[after[left]]
+                    if (c := cost(joined, NEVER)) < NEVER:
+                        heappush(heap, (c, left, len(joined)))
+        return [part for part in parts if part]
 
     def spelled(self, part: str) -> bytes:
         """A character without a piece: its bytes, if the model has pieces for them."""

@@ -89,6 +89,9 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(np.tanh(x @ w + b) @ v + c, -30, 30)))
 
 
+UNDECIDED = Model(np.zeros(FEATURES), np.ones(FEATURES), (np.zeros((FEATURES, 1)), np.zeros(1), np.zeros(1), 0.0))
+
+
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 16, steps: int = 600, batch: int = 4096, seed: int = 7) -> Model:
     """Minimise the non-negative risk with a small network and the logistic loss.
 
@@ -154,18 +157,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, prio
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``quality``. Both samples are drawn by a hash of the id. ``prior`` is the
-    share of good texts in ``docs``, estimated where it is not given. Without
-    any good label there is nothing to learn, and a ValueError says so.
+    share of good texts in ``docs``, estimated where it is not given. If none of
+    ``docs`` is labelled good there is nothing to learn: every text scores 0.5.
     """
-    labelled = labels.where("quality = 1").count()
-    if not labelled:
-        raise ValueError("no text is labelled good")
+    labelled = max(1, labels.where("quality = 1").count())
     total = docs.count()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     good = labels.where((F.col("quality") == 1) & (share < sample / labelled)).select("doc_id").distinct()
     columns = docs.select("doc_id", "text")
     positive = text_features(columns.join(good, "doc_id", "left_semi"))
     unlabelled = text_features(columns.where(share < sample / max(total, 1)))
+    if not len(positive) or not len(unlabelled):
+        return UNDECIDED
     return fit(positive, unlabelled, estimate_prior(positive, unlabelled) if prior is None else prior)
 
 

@@ -130,6 +130,15 @@ def test_lines_are_compared_with_every_earlier_holder(spark):
         assert got[4][1] == 0 and got[5] == ("y", 9)
 
 
+def test_lines_of_a_long_copy_go_and_clashing_columns_stay(spark):
+    # Lines made up for the test.
+    text = "\n".join(f"line number {i} of a long text" for i in range(80_000))
+    rows = [(1, text, "a", "b"), (2, f"{text}\nown", "c", "d"), (2, f"{text}\nown", "c", "d")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, gone string, own_id string"))
+    got = sorted((r.doc_id, r.text, r.gone, r.own_id, r.removed_lines) for r in found.collect())
+    assert got == [(1, text, "a", "b", 0), *[(2, "own", "c", "d", 80_000)] * 2]
+
+
 def test_patience_blocks():
     assert line_dedup.common_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 3), (4, 5)]
     assert line_dedup.common_blocks([1, 1], [1, 1, 1]) == [(0, 2)]
@@ -140,15 +149,15 @@ def test_patience_blocks():
 
 def test_benchmark_items_are_found_with_small_edits(spark, texts):
     long = [t for t in texts[:20] if len(t.split()) > 60]
-    items = [(i, " ".join(t.split()[10:50])) for i, t in enumerate(long[:6])] + [(90, None), (91, "too short"), (92, "")]
+    items = [(i, " ".join(t.split()[10:50])) for i, t in enumerate(long[:6])] + [(90, None), (91, "one two"), (92, ""), (93, "after"), (94, "edited before changed")]
     edited = items[0][1].split()
     edited[3] = "changed"
     rows = [(i, t) for i, t in enumerate(texts)] + [(500, "before " * 90 + " ".join(edited) + " after" * 40)]
     found = decontaminate.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     got = {(r.doc_id, r.item_id) for r in found.collect()}
-    want = {(d, i) for d, t in rows for i, item in items if item and len(item.split()) >= 5
-            and len(shingles(item, 5) & shingles(t, 5)) >= 0.8 * len(shingles(item, 5))}
-    assert (500, 0) in got and got == want
+    want = {(d, i) for d, t in rows for i, item in items if item and (size := min(5, len(item.split())))
+            and len(shingles(item, size) & shingles(t, size)) >= 0.8 * len(shingles(item, size))}
+    assert {(500, 0), (500, 93)} <= got and got == want
 
 
 def test_benchmark_items_are_found_when_other_text_touches_them(spark):
@@ -160,6 +169,26 @@ def test_benchmark_items_are_found_when_other_text_touches_them(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10 * i + k, i) for i, _ in items for k in range(3)}
 
 
+def test_short_benchmark_items_are_found(spark):
+    # Items and documents made up for the test.
+    items = [(1, "the blue Danube"), (2, "Vienna"), (3, "river bed"), (4, "who wrote Faust? Goethe")]
+    rows = [(1, "on THE blue danube we sail"), (2, "in##the blue Danube."), (3, "the Danube is blue"), (4, "viennas"), (5, "vienna"),
+            (6, "a river bed"), (7, "a bed river"), (8, "Who wrote Faust? Schiller"), (9, "(who wrote Faust? Goethe)"), (10, None)]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (5, 2), (6, 3), (9, 4)}
+
+
+def test_benchmark_index_grows_with_its_items_only():
+    # Items made up for the test.
+    import numpy as np
+
+    rng = random.Random(4)
+    items = [" ".join(f"w{int(rng.paretovariate(0.5)) % 50_000}" for _ in range(30)) for _ in range(4_000)]
+    index = decontaminate.build_index(np.arange(len(items)), items, 0.8)
+    arrays = [v for v in vars(index).values() if isinstance(v, np.ndarray)]
+    assert sum(a.nbytes for a in arrays) < 60 * 30 * len(items)
+
+
 def test_shards_are_balanced_and_gapless(spark, docs):
     sized = docs.withColumn("size", F.length("text"))
     rows = sharding.assign_shards(sized, ["doc_id"], "size", 4).select("doc_id", "size", "shard", "slot").collect()
@@ -194,5 +223,8 @@ def test_empty_tables(spark):
     assert line_dedup.remove_repeated_lines(none).count() == 0
     assert decontaminate.benchmark_leaks(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert sharding.assign_shards(none, ["doc_id"], "doc_id", 3).count() == 0
-    with pytest.raises(ValueError):
-        quality.train_quality(none, spark.createDataFrame([], "doc_id long, quality int"))
+    # Without good texts to learn from, the quality of every text is undecided.
+    no_labels, labels = (spark.createDataFrame(rows, "doc_id long, quality int") for rows in ([], [(1, 1)]))
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], none.schema)
+    assert quality.score_quality(none, quality.train_quality(none, labels)).count() == 0
+    assert [r.score for r in quality.score_quality(docs, quality.train_quality(docs, no_labels)).collect()] == [0.5, 0.5]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -30,6 +31,17 @@ def test_pieces_equal_the_models_own_and_decode(spark):
         assert all(row.decodes for row in pieces.encode_texts(docs, table, dictionary, verify=True).collect())
 
 
+def test_long_words_are_merged_like_short_ones():
+    # Pieces and words made up for the test.
+    rng = random.Random(1)
+    made = {"a", "b", "c", *("".join(rng.choices("abc", k=rng.randint(2, 6))) for _ in range(400))}
+    words = pieces.Words({}, [(i, piece, -float(rng.randint(1, 200)), "text") for i, piece in enumerate(sorted(made))])
+    for _ in range(500):
+        word = "".join(rng.choices("abcd", k=rng.randint(1, 60)))
+        assert words.heaped(word) == words.scanned(word)
+    assert "".join(words.heaped("abcab" * 20_000)) == "abcab" * 20_000
+
+
 def test_token_counts_across_blocks(spark, scratch):
     lengths = {"a.bin": [3, 0, 0, 25, 1], "b.bin": [0], "c.bin": [40], "d.bin": []}
     for name, counts in lengths.items():
