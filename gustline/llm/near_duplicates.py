@@ -11,7 +11,9 @@
 4. The share of equal packed bits, corrected for chance matches, estimates the
    similarity of a pair. Pairs that are roughly alike form clusters.
 5. Inside a cluster, texts that may reach the threshold by their estimate are
-   confirmed on full sets; confirmed links give the components.
+   confirmed on full sets; confirmed links give the components. A large cluster
+   is dealt to many tasks, each with the cluster's first text, which most near
+   copies link with. Only the rest is compared with the other tasks' texts.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ BITS = 4  # kept of each minimum
 # Estimates this far below the threshold are still confirmed on full sets: four
 # standard errors of the estimate.
 MARGIN = 0.15
+PART = 1 << 20  # shingles of one cluster that a task takes
 ALIKE = 0.5  # estimate from which a text joins the cluster of a head of its bucket
 
 MULTIPLIERS = (mix64(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -168,58 +171,109 @@ def alike_links(heads: DataFrame, threshold: float) -> DataFrame:
 
 
 def link_members(cluster: pa.Table, words: int, threshold: float) -> pa.Table:
-    """Components of one cluster, by full shingle sets.
+    """Components of some texts of a cluster, by full shingle sets.
 
-    Each text is compared with earlier ones that it is not yet connected with,
-    the likeliest first; only its component leaves the task.
+    Each text is compared with later ones that it is not yet connected with,
+    the likeliest first. Texts with the same ``known`` component are connected
+    from the start.
     """
     cluster = cluster.sort_by("doc_id").combine_chunks()
-    ids, low = cluster["doc_id"].to_numpy(), packed(cluster["low"].to_pandas())
+    ids, sums = cluster["doc_id"].to_numpy(), cluster["sum_a"].to_numpy().view(np.uint64)
     sets: list[np.ndarray] = []
     for batch in cluster.to_batches():
         for run in text_runs(batch, "text"):
             hashes, first = shingle_sets(words_of(run), words)
             sets.extend(np.split(hashes, first[1:-1]))
-    percent, component = round(threshold * 100), np.arange(len(ids))
-    for i in range(1, len(ids)):
-        score = estimate(low[:i], low[i])
-        for j in np.argsort(-score, kind="stable")[: np.count_nonzero(score >= threshold - MARGIN)]:
+    # Repeated rows count once, and only with the text that stands for their id.
+    own = np.flatnonzero([len(s) > 0 and s.sum() == total for s, total in zip(sets, sums, strict=True)])
+    own = own[np.unique(ids[own], return_index=True)[1]]
+    ids, low, sets = ids[own], packed(cluster["low"].to_pandas())[own], [sets[k] for k in own]
+    known = cluster["known"].to_numpy()[own]
+    percent, component = round(threshold * 100), known.copy()
+    for i in range(len(ids)):
+        others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        score = estimate(low[others], low[i])
+        for j in others[np.argsort(-score, kind="stable")[: np.count_nonzero(score >= threshold - MARGIN)]]:
             if component[j] == component[i]:
                 continue
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
                 low_id, high_id = sorted((component[i], component[j]))
-                component[: i + 1][component[: i + 1] == high_id] = low_id
-    return pa.table({"head": ids, "component_id": ids[component]})
+                component[component == high_id] = low_id
+    return pa.table({"head": ids, "known": known, "component_id": component})
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+def confirmed(clusters: DataFrame, heads: DataFrame, docs: DataFrame, words: int, threshold: float, part: int) -> DataFrame:
+    """``component_id`` of each text ``head`` in ``clusters``, by links confirmed on full sets.
+
+    Texts of a large cluster that do not link with its first one in their part
+    meet the texts of all parts in a second turn, so no link is lost. Its work
+    grows with their number times the size of the cluster.
+    """
+    members = clusters.join(heads.select("doc_id", "low", "n_shingles", "sum_a"), "doc_id")
+    texts = docs.select("doc_id", "text")
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        count = F.ceil(F.sum("n_shingles") / part).cast("int")
+        return rows.groupBy("component").agg(count.alias(name)).where(F.col(name) > 1)
+
+    def linked(rows: DataFrame, *group: str) -> DataFrame:
+        schema = "head bigint, known bigint, component_id bigint"
+        return rows.join(texts, "doc_id").groupBy("component", *group).applyInArrow(lambda unit: link_members(unit, words, threshold), schema)
+
+    def every(count: str):
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    def one_of(count: str):
+        return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+
+    dealt = store(members.join(parts(members, "parts"), "component", "left").fillna(1, ["parts"]), "near_duplicates")
+    first = F.when(F.col("doc_id") == F.col("component"), every("parts")).otherwise(F.array(one_of("parts")))
+    within = store(
+        linked(dealt.withColumn("part", F.explode(first)).withColumn("known", F.col("doc_id")), "part").select("head", "component_id").distinct(),
+        "near_duplicates",
+    )
+    large = dealt.where("parts > 1").join(within.select(F.col("head").alias("doc_id"), F.col("component_id").alias("known")), "doc_id")
+    rest = store(large.where("known <> component"), "near_duplicates")
+    if rest.isEmpty():
+        return within
+    turns = rest.select("component").distinct().join(parts(rest, "turns"), "component", "left").fillna(1, ["turns"])
+    met = (
+        large.join(turns, "component").withColumn("part", one_of("parts")).withColumn("turn", F.explode(every("turns")))
+        .unionByName(rest.join(turns, "component").withColumn("turn", one_of("turns")).withColumn("part", F.explode(every("parts"))))
+    )
+    links = linked(met, "part", "turn").where("known <> component_id").select(F.col("known").alias("a"), F.col("component_id").alias("b"))
+    joined = components(links, "near_duplicates").select(F.col("id").alias("component_id"), "component")
+    return within.join(joined, "component_id", "left").select("head", F.coalesce("component", "component_id").alias("component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, part: int = PART) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Documents are linked when the Jaccard similarity of their sets of
     ``words``-word shingles is at least ``threshold``; a component is named by
     its smallest id. Texts without words (NULL, empty, white space) have
     ``n_shingles`` 0 and link with nothing. Rows with a NULL id are left out.
-    Other columns of ``docs`` play no part. An empty table gives an empty result.
+    Repeated rows get equal results. Ids should name one text each: of several
+    that are the first of their copies, one is compared with other texts.
+    Other columns of ``docs`` play no part. An empty table gives an empty
+    result. A task takes about ``part`` shingles of a cluster.
     """
     docs = docs.where("doc_id IS NOT NULL")
     signed = store(signatures(docs, words), "near_duplicates")
     equal = ["n_shingles", "sum_a", "sum_b"]
     classes = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("head"))
-    member = signed.where("n_shingles > 0").join(classes, equal).select("doc_id", "head")
-    heads = signed.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
+    chosen = classes.groupBy(F.col("head").alias("doc_id")).agg(F.min(F.struct(*equal)).alias("set")).select("doc_id", "set.*")
+    heads = store(signed.join(chosen, ["doc_id", *equal], "left_semi").dropDuplicates(["doc_id"]), "near_duplicates")
 
     clusters = components(alike_links(heads, threshold), "near_duplicates").withColumnRenamed("id", "doc_id")
-    found = (
-        clusters.join(heads.select("doc_id", "low"), "doc_id")
-        .join(docs.select("doc_id", "text"), "doc_id")
-        .groupBy("component")
-        .applyInArrow(lambda cluster: link_members(cluster, words, threshold), "head bigint, component_id bigint")
-    )
-    named = member.join(found, "head", "left").select(
-        "doc_id", F.coalesce("component_id", "head").alias("component_id")
+    found = confirmed(clusters, heads, docs, words, threshold, part)
+    return (
+        signed.select("doc_id", *equal)
+        .join(classes, equal, "left")
+        .join(found, "head", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "head", "doc_id").alias("component_id"))
     )
-    return signed.join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

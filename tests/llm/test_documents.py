@@ -71,7 +71,7 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
 
 
 def test_near_duplicate_components_equal_brute_force(docs, texts):
-    for size in (4, 5):
+    for size, part in ((4, near_duplicates.PART), (5, near_duplicates.PART), (5, 300)):
         sets = [shingles(t, size) for t in texts]
         parent = list(range(len(texts)))
         for i, one in enumerate(sets):
@@ -79,10 +79,19 @@ def test_near_duplicate_components_equal_brute_force(docs, texts):
                 if one and two and 100 * len(one & two) >= 80 * len(one | two):
                     low, high = sorted((parent[i], parent[j]))
                     parent = [low if p == high else p for p in parent]
-        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, size).collect()}
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, size, part=part).collect()}
         assert got == {i: (len(sets[i]), parent[i]) for i in range(len(texts))}
 
 
+def test_near_duplicates_of_a_cluster_in_many_parts(spark):
+    # A chain made up for the test: each text is close to its neighbours only, and every row comes twice.
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[6 * i : 6 * i + 100])) for i in range(40)] + [(100, " ".join(words[::-1]))]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs, part=400).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == sorted([*((i, 0) for i in range(40)), (100, 100)] * 2)
+
+
 def test_near_duplicates_meet_among_partly_similar_texts(spark):
     # Texts made up for the test: all hold passages from a common stock.
     rng = random.Random(1)
