@@ -5,7 +5,7 @@ is long enough together: each first with the earliest document that holds it.
 The lines of both are aligned by patience diff, and the common blocks are
 deleted from the later one. What an alignment leaves standing, because the
 order differs or a line occurs more often, is compared with the further holders
-in turn, twice as many each time, until it is gone or none is left.
+in turn, four times as many each time, until it is gone or none is left.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from gustline.llm.common import mix64, read_table, store
 from gustline.llm.words import powers
 
 SPREAD = 64  # tasks that comparisons with one document may be dealt to
+STEP = 4  # how many times as many holders each turn compares with as the one before
 
 
 def longest_rise(values: list[int]) -> list[int]:
@@ -154,10 +155,9 @@ def aligned_lines(pairs: DataFrame, hashed: DataFrame, min_chars: int) -> DataFr
     return both.mapInPandas(align, "doc_id bigint, at bigint")
 
 
-def still_standing(runs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The runs of which at least one line is not ``gone``."""
-    each = runs.select("doc_id", "key", "start", "end", F.explode(F.sequence("start", F.col("end") - 1)).alias("at"))
-    return each.join(gone, ["doc_id", "at"], "left_anti").select("doc_id", "key", "start", "end").distinct()
+def still_standing(lines: DataFrame, gone: DataFrame) -> DataFrame:
+    """The ``lines`` that are not ``gone``; a run stands as long as one of its lines does."""
+    return lines.join(gone.select("doc_id", "at"), ["doc_id", "at"], "left_anti").select("doc_id", "key", "at")
 
 
 def repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
@@ -166,20 +166,22 @@ def repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
     owned = runs.groupBy("key").agg(F.min("doc_id").alias("partner"), F.max("doc_id").alias("last")).where("partner < last")
     later = store(runs.join(owned.drop("last"), "key").where("doc_id > partner"), "line_dedup")
     gone = store(aligned_lines(later.select("doc_id", "partner").distinct(), hashed, min_chars), "line_dedup")
-    standing = store(still_standing(later, gone), "line_dedup")
+    each = later.select("doc_id", "key", F.explode(F.sequence("start", F.col("end") - 1)).alias("at"))
+    standing = store(still_standing(each, gone), "line_dedup")
     if standing.isEmpty():
         return gone
     further = later.join(standing.select("key").distinct(), "key", "left_semi").select("key", F.col("doc_id").alias("partner")).distinct()
     ranked = store(further.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("partner"))), "line_dedup")
     rank = 1
     while True:
-        turn = ranked.where(F.col("rank").between(rank, 2 * rank - 1))
+        turn = ranked.where(F.col("rank").between(rank, STEP * rank - 1))
         pairs = store(standing.join(turn, "key").where("partner < doc_id").select("doc_id", "partner").distinct(), "line_dedup")
         if pairs.isEmpty():
             return gone
-        gone = gone.union(store(aligned_lines(pairs, hashed, min_chars), "line_dedup"))
-        standing = store(still_standing(standing, gone), "line_dedup")
-        rank *= 2
+        found = store(aligned_lines(pairs, hashed, min_chars), "line_dedup")
+        gone = gone.union(found)
+        standing = store(still_standing(standing, found), "line_dedup")
+        rank *= STEP
 
 
 def without_positions(lines: Column, gone: Column) -> Column:
