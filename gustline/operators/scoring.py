@@ -6,10 +6,10 @@ errors -> detail / summary.
 Plan shape, and why:
 
 * ``daily_readings`` is a grouped ``max`` over a struct that encodes the
-  tie rule. It combines partially before the shuffle, so a location holding
-  a large share of all polls still sends at most one row per key and map
-  task across the network; a window over raw hourly rows would have to
-  move every row.
+  tie rule. Spark sorts the rows of such a group, so the hourly rows are
+  dealt out by group first: a task sorts one shuffle partition instead of
+  all the rows unnested from a file split. The group includes the valid
+  hour, which spreads a location holding a large share of all polls.
 * The actual is attached with a window over (location, valid hour), and the
   hour means and errors are grouped by the same keys, so one exchange
   serves both and a few locations still keep every core busy.
@@ -54,6 +54,16 @@ def latest_reading() -> Column:
     )
 
 
+def dealt(hourly: DataFrame, *keys: str) -> DataFrame:
+    """Hourly readings shuffled by ``keys``, for a grouped ``max`` of whole readings.
+
+    Without this, each task would sort everything unnested from its file
+    split, more than ten times the split's size. Adaptive execution joins
+    small partitions up to its advisory size.
+    """
+    return hourly.hint("rebalance", *keys)
+
+
 def daily_readings(hourly: DataFrame) -> DataFrame:
     """Keep, per location, issue day and valid hour, the latest poll's reading.
 
@@ -63,11 +73,8 @@ def daily_readings(hourly: DataFrame) -> DataFrame:
     row that is greatest column by column (NULL lowest), which makes
     identical redeliveries collapse to one row.
     """
-    best = (
-        with_issue_day(hourly)
-        .groupBy("location_id", "issue_day", "valid_at")
-        .agg(F.max(latest_reading()).alias("best"))
-    )
+    keys = ("location_id", "issue_day", "valid_at")
+    best = dealt(with_issue_day(hourly), *keys).groupBy(*keys).agg(F.max(latest_reading()).alias("best"))
     # Keys come from the grouping, so that filters on them move below the shuffle.
     return best.select(*[F.col(c if c in HOUR_KEY else f"best.{c}").alias(c) for c in HOURLY_COLUMNS], "issue_day")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.operators.bounds import pair_lead, rank_bounds, with_live_lead
-from gustline.operators.scoring import HOUR_KEY, latest_reading, with_issue_day
+from gustline.operators.scoring import HOUR_KEY, dealt, latest_reading, with_issue_day
 from gustline.functions.days import lead_days
 
 KMH_PER_MS = 3.6
@@ -121,10 +121,13 @@ def day_ahead_schedule(hourly: DataFrame, locations: DataFrame, turbines: DataFr
     closes = (F.floor(delivery / day) - 1) * day + hours * 3600 + minutes * 60
     known = F.col("windspeed_80m").isNotNull() & (F.unix_micros("issued_at") < F.col("closes") * 1_000_000)
     reported = lead_days(F.col("valid_at"), F.col("issue_day")) == -1
-    picked = (
+    placed = (
         with_issue_day(hourly.where(F.col("valid_at").isNotNull()))
         .join(sites, "location_id")
         .select("*", delivery.alias("delivery"), closes.alias("closes"))
+    )
+    picked = (
+        dealt(placed, *HOUR_KEY)
         .groupBy(*HOUR_KEY)
         .agg(
             F.max("delivery").alias("delivery"),

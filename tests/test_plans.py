@@ -38,7 +38,17 @@ def test_scoring_reads_once_and_works_by_hour(spark, job, by_location):
 def test_daily_pick_combines_before_the_shuffle(spark):
     plan = _plan(from_tables.daily_readings(spark, data_dir("sf0.001")))
     exchange = plan.index("Exchange")
-    assert "partial_max" in plan[exchange:]  # the plan string lists the tree top-down
+    # The plan string lists the tree top-down: rows of a group meet in the one shuffle, and are combined only there.
+    assert "partial_max" in plan[:exchange] and "partial_max" not in plan[exchange:]
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", ["daily_readings", "forecast_pairs", "day_ahead_schedule"])
+def test_hourly_rows_of_a_file_split_are_not_sorted_in_one_task(spark, job):
+    plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
+    unnested = plan.index("Generate inline")
+    shuffle = plan.rindex("Exchange hashpartitioning", 0, unnested)
+    assert not re.search(r"Sort|Aggregate", plan[shuffle:unnested])
 
 
 def test_scan_reads_only_needed_columns(spark):
