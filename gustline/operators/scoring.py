@@ -6,13 +6,14 @@ errors -> detail / summary.
 Plan shape, and why:
 
 * ``daily_readings`` is a grouped ``max`` over a struct that encodes the
-  tie rule. Spark sorts the rows of such a group, so the hourly rows are
-  dealt out by group first: a task sorts one shuffle partition instead of
-  all the rows unnested from a file split. The group includes the valid
-  hour, which spreads a location holding a large share of all polls.
+  tie rule. Spark sorts the rows for it, so the hourly rows are dealt out
+  by (location, valid hour) first: a task sorts one shuffle partition
+  instead of all the rows unnested from a file split.
 * The actual is attached with a window over (location, valid hour), and the
-  hour means and errors are grouped by the same keys, so one exchange
-  serves both and a few locations still keep every core busy.
+  hour means and errors are grouped by the same keys, so that one exchange
+  serves them all and a few locations still keep every core busy. An hour's
+  readings stay together in the order of their issue days, so its means do
+  not depend on how the table is stored.
 * Only the location-wide last issue time needs all rows of a location in one
   place. For the summary that is one narrow row per hour, bounded by the time
   span, not by how often the location was polled.
@@ -54,14 +55,14 @@ def latest_reading() -> Column:
     )
 
 
-def dealt(hourly: DataFrame, *keys: str) -> DataFrame:
-    """Hourly readings shuffled by ``keys``, for a grouped ``max`` of whole readings.
+def dealt(hourly: DataFrame) -> DataFrame:
+    """Hourly readings shuffled by location and valid hour, for a grouped ``max`` of whole readings.
 
     Without this, each task would sort everything unnested from its file
     split, more than ten times the split's size. Adaptive execution joins
     small partitions up to its advisory size.
     """
-    return hourly.hint("rebalance", *keys)
+    return hourly.hint("rebalance", *HOUR_KEY)
 
 
 def daily_readings(hourly: DataFrame) -> DataFrame:
@@ -73,8 +74,11 @@ def daily_readings(hourly: DataFrame) -> DataFrame:
     row that is greatest column by column (NULL lowest), which makes
     identical redeliveries collapse to one row.
     """
-    keys = ("location_id", "issue_day", "valid_at")
-    best = dealt(with_issue_day(hourly), *keys).groupBy(*keys).agg(F.max(latest_reading()).alias("best"))
+    best = (
+        dealt(with_issue_day(hourly))
+        .groupBy("location_id", "issue_day", "valid_at")
+        .agg(F.max(latest_reading()).alias("best"))
+    )
     # Keys come from the grouping, so that filters on them move below the shuffle.
     return best.select(*[F.col(c if c in HOUR_KEY else f"best.{c}").alias(c) for c in HOURLY_COLUMNS], "issue_day")
 

@@ -127,7 +127,7 @@ def day_ahead_schedule(hourly: DataFrame, locations: DataFrame, turbines: DataFr
         .select("*", delivery.alias("delivery"), closes.alias("closes"))
     )
     picked = (
-        dealt(placed, *HOUR_KEY)
+        dealt(placed)
         .groupBy(*HOUR_KEY)
         .agg(
             F.max("delivery").alias("delivery"),

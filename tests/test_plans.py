@@ -29,10 +29,12 @@ def test_scoring_reads_once_and_works_by_hour(spark, job, by_location):
     plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
     assert plan.count("FileScan") == 1
     # The plan string lists the tree top-down: the earliest shuffle comes last.
-    *later, by_hour, daily_pick = re.findall(r"Exchange (hashpartitioning\([^)]*\))", plan)
+    *later, by_hour = re.findall(r"Exchange (hashpartitioning\([^)]*\))", plan)
     assert len(later) == by_location, later
     assert re.fullmatch(r"hashpartitioning\(location_id#\d+, valid_at#\d+, \d+\)", by_hour)
-    assert "location_id" in daily_pick and "issue_day" in daily_pick and "valid_at" in daily_pick
+    # The daily pick uses that same shuffle.
+    picked = plan[:plan.rindex("Exchange hashpartitioning")]
+    assert re.search(r"Aggregate\(key=\[location_id#\d+, issue_day#\d+, valid_at#\d+\]", picked)
 
 
 def test_daily_pick_combines_before_the_shuffle(spark):
