@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
 from conftest import data_dir
-from gustline.plans import from_tables
+from gustline.plans import build, from_tables
+from gustline.sources.sinks import materialize
 
 
 def _plan(df) -> str:
@@ -45,12 +47,39 @@ def test_daily_pick_combines_before_the_shuffle(spark):
     assert plan.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("job", ["daily_readings", "forecast_pairs", "day_ahead_schedule"])
+def _between_unnesting_and_shuffle(plan: str) -> list[str]:
+    """The operators between each unnesting of landed messages and the shuffle of its hourly rows."""
+    found = []
+    for unnested in re.finditer("Generate inline", plan):
+        scan = plan.index("FileScan", unnested.end())
+        if "record_content" in plan[scan:plan.index("\n", scan)]:
+            found.append(plan[plan.rindex("Exchange hashpartitioning", 0, unnested.start()):unnested.start()])
+    return found
+
+
+@pytest.mark.parametrize("job", [
+    "daily_readings", "forecast_pairs", "day_ahead_schedule", "corrected_forecasts",
+])
 def test_hourly_rows_of_a_file_split_are_not_sorted_in_one_task(spark, job):
-    plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
-    unnested = plan.index("Generate inline")
-    shuffle = plan.rindex("Exchange hashpartitioning", 0, unnested)
-    assert not re.search(r"Sort|Aggregate", plan[shuffle:unnested])
+    parts = _between_unnesting_and_shuffle(_plan(getattr(from_tables, job)(spark, data_dir("sf0.001"))))
+    assert parts
+    assert not any(re.search(r"Sort|Aggregate", part) for part in parts)
+
+
+@pytest.mark.parametrize("job", [
+    "build_forecast_tables_job",
+])
+def test_stored_hourly_rows_are_not_sorted_before_their_shuffle(spark, monkeypatch, job):
+    plans = {}
+
+    def watched(df, path):
+        plans[os.path.basename(path)] = _plan(df)
+        return materialize(df, path)
+
+    monkeypatch.setattr(build, "materialize", watched)
+    getattr(build, job)(spark, data_dir("sf0.001"))
+    daily = plans["daily_readings"]
+    assert not re.search(r"Sort|Aggregate", daily[daily.rindex("Exchange hashpartitioning"):])
 
 
 def test_scan_reads_only_needed_columns(spark):
