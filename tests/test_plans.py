@@ -71,7 +71,7 @@ def test_hourly_rows_of_a_file_split_are_not_sorted_in_one_task(spark, job):
 
 
 @pytest.mark.parametrize("job", [
-    "build_forecast_tables_job",
+    "build_forecast_tables_job", "feeds_to_forecast_summary_job",
 ])
 def test_stored_hourly_rows_are_not_sorted_before_their_shuffle(spark, monkeypatch, job):
     plans = {}
