@@ -62,7 +62,7 @@ def _between_unnesting_and_shuffle(plan: str) -> list[str]:
     "deduplicate_detail", "direction_error", "energy_forecast_error", "energy_outlook",
     "forecast_bias", "forecast_detail", "forecast_errors", "forecast_skill", "forecast_summary",
     "forecast_summary_hour_scope", "hourly_error_report", "location_accuracy", "mse_by_lead_day",
-    "unscored_hours",
+    "unscored_hours", "readings_by_lead_day",
 ])
 def test_hourly_rows_of_a_file_split_are_not_sorted_in_one_task(spark, job):
     parts = _between_unnesting_and_shuffle(_plan(getattr(from_tables, job)(spark, data_dir("sf0.001"))))
