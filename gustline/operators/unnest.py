unscored_hours: drop polls that a later one covers before unnesting

Symptom: unscored_hours shuffled 220 MB for 80 MB of landed messages.
Evidence: Every poll became up to 192 hourly rows (4,685,019 in all), though a later poll of the same day covers most polls and the daily pick drops them after the shuffle.
Fix: latest_polls keeps, per location, day and list of hours, only the last poll, before its series are parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 822 -> 453 s, shuffle 2.76 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 375 -> 341 MB; at 6 GB of input CPU 3389 -> 1361 s, shuffle 16.72 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 67 -> 16 s, peak JVM execution memory of a task 509 -> 471 MB; with hot keys, at 1 GB of input CPU 784 -> 455 s, shuffle 2.76 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 375 -> 341 MB.

@@ -1,7 +1,7 @@
 """Unnest landed messages into typed headers and hourly rows.
 
-Every operator here is narrow: one scan, one projection and at most one
-generator, with no shuffle. Arrays are parsed *before* the generator so each
+Every operator here but ``latest_polls`` is narrow: one scan, one projection and
+at most one generator, with no shuffle. Arrays are parsed *before* the generator so each
 series is parsed once per message rather than once per hour, and all series
 are zipped by position into a single array of structs so the generator does
 not copy the whole message into every output row.
@@ -9,11 +9,11 @@ not copy the whole message into every output row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.columns import ANCHOR, HOURLY_COLUMNS, MEASURES, TIME_AXIS
-from gustline.functions.days import instant
+from gustline.functions.days import instant, utc_day
 from gustline.functions.messages import (
     number_array,
     parse_content,
@@ -115,6 +115,32 @@ def explode_time_axis(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_polls(raw: DataFrame) -> DataFrame:
+    """Landed messages without those that a later poll of the same day covers hour by hour.
+
+    A location is polled many times a day, and most polls of a UTC day list the
+    same hours. Only the last of them can win the daily pick, so the others need
+    no unnesting. Polls issued at the same time all stay, as the pick compares
+    them by hour. Messages with an empty column, which no reading with a valid
+    time comes from, are dropped.
+    """
+    landed = raw.where(F.col("record_metadata").isNotNull() & F.col("record_content").isNotNull())
+    parsed = landed.withColumns({"_m": parse_metadata("record_metadata"), "_c": parse_content("record_content")})
+    issued_ms = F.col("_m.CreateTime")
+    placed = F.col("_c.idloc").isNotNull() & instant(issued_ms).isNotNull()
+    polls = parsed.select(
+        *raw.columns,
+        F.col("_c.idloc").alias("_location"),
+        utc_day(issued_ms).alias("_issue_day"),
+        instant(issued_ms).alias("_issued_at"),
+        # Unplaced messages are told apart by their text, so that they don't all meet in one task.
+        F.sha2(F.when(placed, F.col(f"_c.hourly.{TIME_AXIS}")).otherwise(F.col("record_content")), 256).alias("_axis"),
+        F.size(number_array(F.col(f"_c.hourly.{ANCHOR}"))).alias("_hours"),
+    )
+    same_hours = Window.partitionBy("_location", "_issue_day", "_axis", "_hours").orderBy(F.col("_issued_at").desc())
+    return polls.withColumn("_rank", F.rank().over(same_hours)).where("_rank = 1").select(*raw.columns)
+
+
 def hourly_readings(raw: DataFrame) -> DataFrame:
     """Unnest every landed message into one row per hour of its anchor series.
 

@@ -127,7 +127,8 @@ def windspeed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unscored_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast hours with and without an actual, per location and valid day."""
-    return reports.unscored_hours(forecast_summary(spark, tables_dir))
+    hourly = unnest.hourly_readings(unnest.latest_polls(read_landing(spark, tables_dir)))
+    return reports.unscored_hours(scoring.forecast_summary(scoring.forecast_pairs(scoring.daily_readings(hourly))))
 
 
 def readings_by_lead_day(spark: SparkSession, tables_dir: str) -> DataFrame:

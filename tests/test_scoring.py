@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from builders import landing_df, landing_row, ms
+from builders import axis, landing_df, landing_row, ms
 from conftest import data_dir
 from gustline.columns import SUMMARY_COLUMNS
 from gustline.operators import scoring, unnest
@@ -198,3 +198,32 @@ def test_last_issue_scopes_on_detail_rows(spark):
             for r in scoring.with_last_issue(pairs, scope="hour").collect()}
     want = {(r.location_id, r.valid_at): r.last_issued_at for r in _summary(spark, rows, "hour").collect()}
     assert hour == want
+
+
+def test_latest_polls_drops_only_covered_polls(spark):
+    start = dt.datetime(2024, 9, 1)
+    two, three = axis(start, 2), axis(start, 3)
+
+    def poll(location, issued, values, times=two):
+        return landing_row(location, issued, {"time": times, "pressure_msl": values, "windspeed_10m": values})
+
+    covered = [poll("a", ms(2024, 9, 1, h), "[1, 2]") for h in (1, 2)]
+    kept = [
+        poll("a", ms(2024, 9, 1, 3), "[5, 1]"),
+        poll("a", ms(2024, 9, 1, 3), "[4, 9]"),  # issued at the same time
+        poll("a", ms(2024, 9, 1, 2), "[1, 2, 3]", three),  # an hour more
+        poll("a", ms(2024, 9, 2, 1), "[7, null]"),  # another day
+        poll("a", ms(2024, 9, 2, 2), "[8]"),  # later, but shorter
+        poll("b", ms(2024, 9, 1, 1), "[1, 2]"),
+        poll("c", ms(2024, 9, 1, 1), "[1, 2]", None),
+        poll(None, ms(2024, 9, 1, 1), "[1, 2]"),
+        poll("a", None, "[1, 2]"),
+        ("{}", "no message"),
+    ]
+    empty = [(None, kept[0][1]), (kept[0][0], None), (None, None)]
+    raw = landing_df(spark, [*covered, *kept, *kept[:2], *empty])
+    left = unnest.latest_polls(raw)
+    assert sorted(map(tuple, left.collect())) == sorted([*kept, *kept[:2]])
+    want, got = (scoring.daily_readings(unnest.hourly_readings(x)).where("valid_at IS NOT NULL") for x in (raw, left))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert want.count() == 7
