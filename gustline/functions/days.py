day_ahead_schedule: unnest and shuffle only polls that can be picked

Symptom: day_ahead_schedule shuffled 285 MB for 80 MB of landed messages.
Evidence: 5,373,829 hourly rows of every poll went through the shuffle, most of them covered by a later poll of the same day or neither known at the deadline nor reported values.
Fix: latest_polls leaves out covered polls on either side of the deadline, and hours that can be neither scheduled nor reported are dropped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 487 s, shuffle 3.30 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 269 -> 337 MB; at 6 GB of input CPU 3097 -> 1628 s, shuffle 19.90 -> 10.35 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 470 -> 471 MB; with hot keys, at 1 GB of input CPU 791 -> 526 s, shuffle 3.30 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 268 -> 337 MB.

@@ -23,6 +23,12 @@ def instant(epoch_ms: Column) -> Column:
     return F.timestamp_micros(F.try_multiply(epoch_ms, F.lit(1000)))
 
 
+def clock_seconds(clock: str) -> int:
+    """Seconds from midnight to a clock time (``HH:MM``)."""
+    hours, minutes = map(int, clock.split(":"))
+    return hours * 3600 + minutes * 60
+
+
 def lead_days(valid_at: Column, issue_day: Column) -> Column:
     """Whole days from the issue day to the valid hour's date."""
     return F.datediff(F.to_date(valid_at), issue_day)

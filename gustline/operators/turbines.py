@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators.bounds import pair_lead, rank_bounds, with_live_lead
 from gustline.operators.scoring import HOUR_KEY, dealt, latest_reading, with_issue_day
-from gustline.functions.days import lead_days
+from gustline.functions.days import clock_seconds, lead_days
 
 KMH_PER_MS = 3.6
 CURVE = ("rated_power_kw", "cut_in_speed_ms", "rated_speed_ms", "cut_out_speed_ms")
@@ -111,14 +111,13 @@ def day_ahead_schedule(hourly: DataFrame, locations: DataFrame, turbines: DataFr
     ``deadline`` is a UTC clock time (``HH:MM``) on the day before delivery. Schedules
     and reported values come from one aggregation over the hourly readings.
     """
-    hours, minutes = map(int, deadline.split(":"))
     sites = locations.groupBy("location_id").agg(F.min("utc_offset_seconds").alias("utc_offset_seconds"))
     places = sites.join(location_turbines(turbines), "location_id")
     # Seconds from the UTC epoch to the start of delivery, and to the deadline before it.
     clock = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("valid_at"))
     delivery = clock - F.col("utc_offset_seconds")
     day = 86_400
-    closes = (F.floor(delivery / day) - 1) * day + hours * 3600 + minutes * 60
+    closes = (F.floor(delivery / day) - 1) * day + clock_seconds(deadline)
     known = F.col("windspeed_80m").isNotNull() & (F.unix_micros("issued_at") < F.col("closes") * 1_000_000)
     reported = lead_days(F.col("valid_at"), F.col("issue_day")) == -1
     placed = (
@@ -127,7 +126,7 @@ def day_ahead_schedule(hourly: DataFrame, locations: DataFrame, turbines: DataFr
         .select("*", delivery.alias("delivery"), closes.alias("closes"))
     )
     picked = (
-        dealt(placed)
+        dealt(placed.where(known | reported))
         .groupBy(*HOUR_KEY)
         .agg(
             F.max("delivery").alias("delivery"),

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.columns import ANCHOR, HOURLY_COLUMNS, MEASURES, TIME_AXIS
-from gustline.functions.days import instant, utc_day
+from gustline.columns import ANCHOR, HOURLY_COLUMNS, MEASURES, MS_PER_DAY, TIME_AXIS
+from gustline.functions.days import clock_seconds, instant, utc_day
 from gustline.functions.messages import (
     number_array,
     parse_content,
@@ -115,7 +115,7 @@ def explode_time_axis(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_polls(raw: DataFrame) -> DataFrame:
+def latest_polls(raw: DataFrame, deadline: str | None = None, measure: str | None = None) -> DataFrame:
     """Landed messages without those that a later poll of the same day covers hour by hour.
 
     A location is polled many times a day, and most polls of a UTC day list the
@@ -123,11 +123,20 @@ def latest_polls(raw: DataFrame) -> DataFrame:
     no unnesting. Polls issued at the same time all stay, as the pick compares
     them by hour. Messages with an empty column, which no reading with a valid
     time comes from, are dropped.
+
+    For the last value of ``measure`` known at a daily ``deadline`` (``HH:MM``, UTC),
+    a poll only covers those that were issued on the same side of the deadline
+    and have that measure for the same hours.
     """
     landed = raw.where(F.col("record_metadata").isNotNull() & F.col("record_content").isNotNull())
     parsed = landed.withColumns({"_m": parse_metadata("record_metadata"), "_c": parse_content("record_content")})
     issued_ms = F.col("_m.CreateTime")
     placed = F.col("_c.idloc").isNotNull() & instant(issued_ms).isNotNull()
+    alike = {}
+    if deadline is not None:
+        alike["_in_time"] = F.pmod(issued_ms, F.lit(MS_PER_DAY)) < clock_seconds(deadline) * 1000 % MS_PER_DAY
+    if measure is not None:
+        alike["_gaps"] = F.transform(number_array(F.col(f"_c.hourly.{measure}")), F.isnull)
     polls = parsed.select(
         *raw.columns,
         F.col("_c.idloc").alias("_location"),
@@ -136,9 +145,10 @@ def latest_polls(raw: DataFrame) -> DataFrame:
         # Unplaced messages are told apart by their text, so that they don't all meet in one task.
         F.sha2(F.when(placed, F.col(f"_c.hourly.{TIME_AXIS}")).otherwise(F.col("record_content")), 256).alias("_axis"),
         F.size(number_array(F.col(f"_c.hourly.{ANCHOR}"))).alias("_hours"),
+        *[column.alias(name) for name, column in alike.items()],
     )
-    same_hours = Window.partitionBy("_location", "_issue_day", "_axis", "_hours").orderBy(F.col("_issued_at").desc())
-    return polls.withColumn("_rank", F.rank().over(same_hours)).where("_rank = 1").select(*raw.columns)
+    covered = Window.partitionBy("_location", "_issue_day", "_axis", "_hours", *alike).orderBy(F.col("_issued_at").desc())
+    return polls.withColumn("_rank", F.rank().over(covered)).where("_rank = 1").select(*raw.columns)
 
 
 def hourly_readings(raw: DataFrame) -> DataFrame:

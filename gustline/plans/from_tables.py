@@ -262,8 +262,9 @@ def energy_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_ahead_schedule(spark: SparkSession, tables_dir: str, deadline: str = "12:00") -> DataFrame:
     """Turbine energy scheduled by the forecasts known at the filing deadline, against what the wind then allowed."""
+    raw = unnest.latest_polls(read_landing(spark, tables_dir), deadline, "windspeed_80m")
     return turbines.day_ahead_schedule(
-        hourly_readings(spark, tables_dir), read_locations(spark, tables_dir), read_turbines(spark, tables_dir), deadline
+        unnest.hourly_readings(raw), read_locations(spark, tables_dir), read_turbines(spark, tables_dir), deadline
     )
 
 

@@ -9,9 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from builders import UTC, landing_df, landing_row, locations_df, record, records_df, response
+from builders import UTC, axis, landing_df, landing_row, locations_df, record, records_df, response
 from conftest import data_dir
-from gustline.operators import bounds, correction, requests, turbines
+from gustline.operators import bounds, correction, requests, turbines, unnest
 from gustline.plans import backfill, from_tables
 from gustline.sources import published
 from gustline.sources.tables import SERVICE_RESPONSES_SCHEMA, TURBINES_SCHEMA
@@ -119,6 +119,31 @@ def test_turbines_without_a_power_curve_do_not_count(spark):
     assert len(got) == 7
 
 
+def test_schedules_need_only_the_latest_polls_around_the_deadline(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(120):
+        day = START + dt.timedelta(days=rng.randint(0, 2))
+        issued = (day.replace(tzinfo=UTC) + dt.timedelta(hours=rng.randint(0, 23))).timestamp() * 1000
+        speeds = [rng.randint(10, 60) for _ in range(rng.choice((96, 96, 90)))]
+        if rng.random() < 0.3:
+            speeds[30:33] = [None] * 3
+        hourly = {"time": axis(day - dt.timedelta(days=1), 96), "pressure_msl": str([1000] * 96),
+                  "windspeed_80m": str(speeds).replace("None", "null")}
+        rows.append(landing_row(rng.choice(("a", "a", "b", None)), rng.choice((int(issued), int(issued), None)), hourly))
+    raw = landing_df(spark, [*rows, *rows[:10], (None, rows[0][1]), (rows[0][0], None)])
+    places = locations_df(spark, [("a", "topic_a"), ("b", "topic_b")])
+    power = spark.createDataFrame([(i, x, "m", 2000.0, 3.0, 12.0, 25.0, 80.0) for i, x in enumerate("ab")], TURBINES_SCHEMA)
+    for deadline in ("12:00", "00:00", "23:30"):
+        latest = unnest.latest_polls(raw, deadline, "windspeed_80m")
+        want, got = (
+            turbines.day_ahead_schedule(unnest.hourly_readings(x), places, power, deadline).collect() for x in (raw, latest)
+        )
+        assert want and sorted(map(repr, got)) == sorted(map(repr, want))
+    placed = "record_content LIKE '%idloc%' AND record_metadata LIKE '%CreateTime%'"
+    assert latest.where(placed).count() < raw.where(placed).count()
+
+
 def test_lost_polls_are_published_once(spark, scratch, monkeypatch):
     at = lambda minute, micro=0: dt.datetime(2024, 1, 1, 5, minute, 0, micro, tzinfo=UTC)
     answers = [

@@ -70,7 +70,7 @@ def test_hourly_rows_of_a_file_split_are_not_sorted_in_one_task(spark, job):
     assert not any(re.search(r"Sort|Aggregate", part) for part in parts)
 
 
-@pytest.mark.parametrize("job", ["unscored_hours"])
+@pytest.mark.parametrize("job", ["unscored_hours", "day_ahead_schedule"])
 def test_covered_polls_are_dropped_before_unnesting(spark, job):
     plan = _plan(getattr(from_tables, job)(spark, data_dir("sf0.001")))
     # Each file split drops its own before the messages are shuffled.
