@@ -8,7 +8,7 @@ share of all polls is spread over many tasks by its issue times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gustline.columns import ANCHOR, MEASURES, TIME_AXIS
@@ -21,12 +21,30 @@ from gustline.functions.reshape import stack_columns
 WHOLE_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)\.0(?=[,}\]]|$)'
 
 
-def landing_not_null(raw: DataFrame, columns: tuple[str, ...] = ("record_metadata", "record_content")) -> DataFrame:
+LANDING_COLUMNS = ("record_metadata", "record_content")
+
+
+def _null_counts(columns: tuple[str, ...]) -> list[Column]:
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+
+
+def counting_nulls(raw: DataFrame, counted: Observation, columns: tuple[str, ...] = LANDING_COLUMNS) -> DataFrame:
+    """The same landing rows, whose NULLs ``counted`` learns when a job reads them all."""
+    return raw.observe(counted, *_null_counts(columns))
+
+
+def landing_not_null(
+    raw: DataFrame, columns: tuple[str, ...] = LANDING_COLUMNS, counted: Observation | None = None
+) -> DataFrame:
     """Count landing rows whose checked column is SQL NULL, one row per column.
 
-    Text such as ``'null'`` or ``'{}'`` is a value, not SQL NULL.
+    Text such as ``'null'`` or ``'{}'`` is a value, not SQL NULL. With ``counted``
+    from ``counting_nulls``, the rows are not read again.
     """
-    counts = raw.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    if counted is None:
+        counts = raw.agg(*_null_counts(columns))
+    else:
+        counts = raw.sparkSession.range(1).select(*[F.lit(counted.get[c]).cast("bigint").alias(c) for c in columns])
     return counts.select(stack_columns(columns, [(c,) for c in columns], ("column_name", "failures"))).select(
         "column_name", "failures", (F.col("failures") == 0).alias("passed")
     )

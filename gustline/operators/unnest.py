@@ -121,15 +121,15 @@ def latest_polls(raw: DataFrame, deadline: str | None = None, measure: str | Non
     A location is polled many times a day, and most polls of a UTC day list the
     same hours. Only the last of them can win the daily pick, so the others need
     no unnesting. Polls issued at the same time all stay, as the pick compares
-    them by hour. Messages with an empty column, which no reading with a valid
-    time comes from, are dropped.
+    them by hour. Messages without content, which give no readings, are dropped.
 
     For the last value of ``measure`` known at a daily ``deadline`` (``HH:MM``, UTC),
     a poll only covers those that were issued on the same side of the deadline
     and have that measure for the same hours.
     """
-    landed = raw.where(F.col("record_metadata").isNotNull() & F.col("record_content").isNotNull())
-    parsed = landed.withColumns({"_m": parse_metadata("record_metadata"), "_c": parse_content("record_content")})
+    parsed = raw.where(F.col("record_content").isNotNull()).withColumns(
+        {"_m": parse_metadata("record_metadata"), "_c": parse_content("record_content")}
+    )
     issued_ms = F.col("_m.CreateTime")
     placed = F.col("_c.idloc").isNotNull() & instant(issued_ms).isNotNull()
     alike = {}

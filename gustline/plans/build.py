@@ -12,7 +12,7 @@ import os
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.columns import DAILY_COLUMNS, SUMMARY_COLUMNS
@@ -43,21 +43,25 @@ def build_forecast_tables(raw: DataFrame, out_dir: str) -> DataFrame:
     """Check the landing history, rebuild the six tables, return the summary.
 
     The not-null check is stored and logged; failures are reported, not
-    fatal. Each table replaces its previous content and the next step reads
-    the stored table, as a warehouse build would. Returns the stored
+    fatal. Its counts come from the job that unnests the history. Each table
+    replaces its previous content and the next step reads the stored table, as a
+    warehouse build would. Only the daily readings are not picked from the stored
+    hourly ones, which hold every poll, but from the polls that can win the pick:
+    a small part of the history, stored as ``latest_polls``. Returns the stored
     ``deduplicate_detail`` table, which equals ``forecast_summary``.
     """
     spark = raw.sparkSession
     with utc_session(spark):
-        checks = materialize(audits.landing_not_null(raw), os.path.join(out_dir, "checks", "landing_not_null"))
-        for row in checks.where(~F.col("passed")).collect():
-            log.warning("landing column %s is NULL in %d rows", row["column_name"], row["failures"])
-
         def stage(name: str, df: DataFrame, layer: str = "staging") -> DataFrame:
             return materialize(df, os.path.join(out_dir, layer, name))
 
-        hourly = stage("hourly_readings", unnest.hourly_readings(raw))
-        daily = stage("daily_readings", scoring.daily_readings(hourly))
+        nulls = Observation()
+        stage("hourly_readings", unnest.hourly_readings(audits.counting_nulls(raw, nulls)))
+        checks = materialize(audits.landing_not_null(raw, counted=nulls), os.path.join(out_dir, "checks", "landing_not_null"))
+        for row in checks.where(~F.col("passed")).collect():
+            log.warning("landing column %s is NULL in %d rows", row["column_name"], row["failures"])
+        polls = stage("latest_polls", unnest.latest_polls(raw))
+        daily = stage("daily_readings", scoring.daily_readings(unnest.hourly_readings(polls)))
         pairs = stage("forecast_pairs", scoring.forecast_pairs(daily))
         errors = stage("forecast_errors", scoring.forecast_errors(pairs))
         detail = stage("forecast_detail", scoring.forecast_detail(errors), "serving")

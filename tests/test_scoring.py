@@ -219,11 +219,12 @@ def test_latest_polls_drops_only_covered_polls(spark):
         poll(None, ms(2024, 9, 1, 1), "[1, 2]"),
         poll("a", None, "[1, 2]"),
         ("{}", "no message"),
+        (None, covered[0][1]),
     ]
-    empty = [(None, kept[0][1]), (kept[0][0], None), (None, None)]
+    empty = [(covered[0][0], None), (None, None)]
     raw = landing_df(spark, [*covered, *kept, *kept[:2], *empty])
     left = unnest.latest_polls(raw)
-    assert sorted(map(tuple, left.collect())) == sorted([*kept, *kept[:2]])
-    want, got = (scoring.daily_readings(unnest.hourly_readings(x)).where("valid_at IS NOT NULL") for x in (raw, left))
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, [*kept, *kept[:2]]))
+    want, got = (scoring.daily_readings(unnest.hourly_readings(x)) for x in (raw, left))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
-    assert want.count() == 7
+    assert want.where("valid_at IS NOT NULL").count() == 7

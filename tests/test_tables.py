@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from builders import landing_df, landing_row, ms
 from conftest import data_dir
 from gustline.columns import SUMMARY_COLUMNS
 from gustline.operators import feeds, scoring, unnest
 from gustline.plans import build, from_tables
-from gustline.sources.sinks import history_rows
-from gustline.sources.tables import read_feed_records, read_landing, read_locations
+from gustline.sources.sinks import history_rows, materialize
+from gustline.sources.tables import LANDING_SCHEMA, read_feed_records, read_landing, read_locations
 
 
 def _same(a, b):
@@ -84,3 +86,29 @@ def test_feeds_to_summary_counts_shared_messages_once(spark, scratch):
     union = landing.unionByName(history_rows(accepted))
     want = scoring.forecast_summary(scoring.forecast_pairs(scoring.daily_readings(unnest.hourly_readings(union))))
     assert _same(got, want)
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_build_reads_the_history_only_to_unnest_it_and_to_find_the_latest_polls(spark, scratch, monkeypatch, caplog, empty):
+    hourly = {"time": "[2024-01-03T00:00]", "pressure_msl": "[1000]"}
+    rows = [landing_row("a", ms(2024, 1, 1, hour), hourly) for hour in range(9)]
+    history = os.path.join(scratch, "history")
+    landing_df(spark, [] if empty else [*rows, (None, rows[0][1]), (None, None)]).write.parquet(history)
+    reads = {}
+
+    def watched(df, path):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        reads[os.path.basename(path)] = plan.count(f"{scratch}/history")
+        return materialize(df, path)
+
+    monkeypatch.setattr(build, "materialize", watched)
+    out = os.path.join(scratch, "tables")
+    summary = build.build_forecast_tables(spark.read.schema(LANDING_SCHEMA).parquet(history), out)
+    assert {name for name, times in reads.items() if times} == {"hourly_readings", "latest_polls"}
+    assert summary.count() == (0 if empty else 1)
+    checks = spark.read.parquet(os.path.join(out, "checks", "landing_not_null")).collect()
+    failures = (0, 0) if empty else (2, 1)
+    assert sorted(map(tuple, checks)) == [("record_content", failures[1], empty), ("record_metadata", failures[0], empty)]
+    assert ("record_metadata is NULL in 2 rows" in caplog.text) is not empty
+    stored = {n: spark.read.parquet(os.path.join(out, "staging", n)) for n in ("hourly_readings", "latest_polls", "daily_readings")}
+    assert [df.count() for df in stored.values()] == ([0, 0, 0] if empty else [10, 2, 2])
